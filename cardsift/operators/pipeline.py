@@ -34,3 +34,16 @@ def screen_messages(messages: DataFrame, rules=None, scorer=None) -> DataFrame:
     """Bounded or unbounded screening of raw messages: one row per accepted
     message with the eight status columns and its route."""
     return screen_classified(ingest.classify_messages(messages), rules, scorer)
+
+
+def routed(classified: DataFrame, rules=None, scorer=None) -> DataFrame:
+    """Every message of ``ingest.classify_messages`` output with its route:
+    'rejected' when quarantined, else 'fraud' or 'genuine'. Keeps
+    ``message_id``, ``publish_time``, ``reason`` and the status columns."""
+    rules = rules_mod.example_rules() if rules is None else rules
+    judged = rules_mod.judge(classified, rules)
+    status = judged.select("message_id", "publish_time", "reason",
+                           *rules_mod.status_columns(F.col("rule_fraud_status")))
+    scored = scoring.score_model(status, scorer)
+    return scored.withColumn(
+        "route", F.when(F.col("reason").isNotNull(), F.lit("rejected")).otherwise(route()))

@@ -29,3 +29,37 @@ def append_rows(df: DataFrame, table: str) -> None:
     if missing:
         raise ValueError(f"rows lack columns {missing} of table {table!r}")
     df.select(*columns).write.insertInto(table)
+
+
+def has_lineage(spark: SparkSession, table: str) -> bool:
+    """True when the table carries the writer-id and batch-number columns
+    that make appends replay-safe."""
+    from cardsift.schemas import LINEAGE_COLUMNS
+    return all(c in spark.table(table).columns for c in LINEAGE_COLUMNS)
+
+
+def write_batch(df: DataFrame, table: str, writer_id: str, batch_id: int) -> None:
+    """Append one batch of rows to an existing table so that writing the same
+    batch again replaces it instead of doubling it.
+
+    The table must be partitioned by ``stream_id`` and ``batch_id``; the
+    rows replace partition (writer_id, batch_id) through a static-partition
+    INSERT OVERWRITE, which leaves every other partition untouched. A table
+    without these columns gets a plain (at-least-once) append."""
+    import uuid
+    spark = df.sparkSession
+    require_table(spark, table)
+    if not has_lineage(spark, table):
+        append_rows(df, table)
+        return
+    data_columns = [c for c in spark.table(table).columns if c not in ("stream_id", "batch_id")]
+    view = f"batch_{uuid.uuid4().hex}"
+    df.select(*data_columns).createOrReplaceTempView(view)
+    try:
+        quoted = ", ".join(f"`{c}`" for c in data_columns)
+        safe_id = writer_id.replace("'", "")
+        spark.sql(f"INSERT OVERWRITE TABLE {table} "
+                  f"PARTITION (stream_id = '{safe_id}', batch_id = {int(batch_id)}) "
+                  f"SELECT {quoted} FROM {view}")
+    finally:
+        spark.catalog.dropTempView(view)
