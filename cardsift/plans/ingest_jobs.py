@@ -70,3 +70,16 @@ def amount_quantiles_by_category(spark: SparkSession, tables_dir: str) -> DataFr
 def heavy_hitter_cards_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cards carrying at least 1% of parsed traffic."""
     return traffic.heavy_hitter_cards(parse_transactions(spark, tables_dir))
+
+
+def consecutive_card_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seconds and km since each card's previous transaction."""
+    from cardsift.functions.time import event_time
+    from cardsift.operators import sequence
+
+    parsed = ingest.parse_transactions(messages(spark, tables_dir)).dropDuplicates(["message_id"])
+    t = event_time(F.col("dateTime"))
+    usable = parsed.where(t.isNotNull() & (F.abs("latitude") <= 90) & (F.abs("longitude") <= 180))
+    return sequence.consecutive_card_distance(
+        usable.select("message_id", F.col("cardNo").alias("cc_number"),
+                      t.alias("transaction_time"), "latitude", "longitude"))
