@@ -54,3 +54,74 @@ def cards_unseen_in_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cards on the topic without any stored verdict."""
     return history.cards_unseen(parsed_with_publish_time(spark, tables_dir),
                                 _status(spark, tables_dir))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for
+# the jobs above; tests compare each job with it.
+
+# Readable UTC time of a transaction-time text, as in the time_readable rule.
+EVENT_TIME_SQL = """CASE
+  WHEN regexp_full_match({t}, '[0-9]{{1,10}}') THEN make_timestamp(CAST({t} AS BIGINT) * 1000000)
+  WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([ T][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}Z?)?')
+    THEN try_strptime(substr({t}, 1, 10) || ' ' || coalesce(nullif(substr({t}, 12, 8), ''), '00:00:00'),
+                      '%Y-%m-%d %H:%M:%S')
+END"""
+
+FRAUD_SQL = "(ml_fraud_status = 1 OR rule_fraud_status = 0)"
+GENUINE_SQL = "(ml_fraud_status = 0 AND rule_fraud_status = 1)"
+
+DAILY_ROUTE_COUNTS_SQL = f"""
+SELECT CAST({EVENT_TIME_SQL.format(t='trans_date_and_time')} AS DATE) AS day,
+       count(*) AS rows,
+       count(*) FILTER (WHERE {FRAUD_SQL}) AS fraud,
+       count(*) FILTER (WHERE {GENUINE_SQL}) AS genuine
+FROM status_history GROUP BY 1
+"""
+
+CATEGORY_FRAUD_RATE_SQL = f"""
+WITH k AS (
+  SELECT nullif(lower(regexp_replace(category, '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g')), '')
+           AS category, ml_fraud_status, rule_fraud_status
+  FROM status_history)
+SELECT category, count(*) AS rows, count(*) FILTER (WHERE {FRAUD_SQL}) AS fraud,
+       (count(*) FILTER (WHERE {FRAUD_SQL}))::DOUBLE / count(*) AS fraud_rate
+FROM k GROUP BY 1
+"""
+
+TOP_FRAUD_CARDS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY fraud_rows DESC, cc_number ASC) AS INTEGER) AS rank,
+       cc_number, fraud_rows
+FROM (SELECT cc_number, count(*) AS fraud_rows FROM status_history
+      WHERE {FRAUD_SQL} GROUP BY 1)
+ORDER BY rank LIMIT 20
+"""
+
+CARD_STATUS_SUMMARY_SQL = f"""
+SELECT cc_number, count(*) AS rows,
+       count(*) FILTER (WHERE {FRAUD_SQL}) AS fraud,
+       count(*) FILTER (WHERE {GENUINE_SQL}) AS genuine,
+       min({EVENT_TIME_SQL.format(t='trans_date_and_time')}) AS first_time,
+       max({EVENT_TIME_SQL.format(t='trans_date_and_time')}) AS last_time
+FROM status_history GROUP BY 1
+"""
+
+CARD_HISTORY_LOOKUP_SQL = f"""
+SELECT amount, category, longitude, latitude, cc_number, trans_date_and_time,
+       ml_fraud_status, rule_fraud_status
+FROM status_history WHERE cc_number = '{DEFAULT_LOOKUP_CARD}'
+"""
+
+HISTORY_REPEATED_ROWS_SQL = """
+SELECT amount, category, longitude, latitude, cc_number, trans_date_and_time,
+       ml_fraud_status, rule_fraud_status, count(*) AS copies
+FROM status_history GROUP BY ALL HAVING count(*) > 1
+"""
+
+FRAUD_RATE_BY_HOUR_OF_DAY_SQL = f"""
+WITH t AS (SELECT {EVENT_TIME_SQL.format(t='trans_date_and_time')} AS ts,
+                  ml_fraud_status, rule_fraud_status FROM status_history)
+SELECT CAST(hour(ts) AS INTEGER) AS hour, count(*) AS rows,
+       count(*) FILTER (WHERE {FRAUD_SQL}) AS fraud,
+       (count(*) FILTER (WHERE {FRAUD_SQL}))::DOUBLE / count(*) AS fraud_rate
+FROM t WHERE ts IS NOT NULL GROUP BY 1
+"""

@@ -83,3 +83,23 @@ def consecutive_card_distance(spark: SparkSession, tables_dir: str) -> DataFrame
     return sequence.consecutive_card_distance(
         usable.select("message_id", F.col("cardNo").alias("cc_number"),
                       t.alias("transaction_time"), "latitude", "longitude"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for
+# the jobs above that need no lenient parsing; tests compare each job with it.
+
+REDELIVERED_MESSAGES_SQL = """
+SELECT message_id, count(*) AS copies FROM messages GROUP BY 1 HAVING count(*) > 1
+"""
+
+DEDUPE_MESSAGES_SQL = """
+SELECT message_id, any_value(publish_time) AS publish_time, any_value(payload) AS payload
+FROM messages GROUP BY 1
+"""
+
+DOUBLE_SUBMITTED_TRANSACTIONS_SQL = """
+WITH ids AS (SELECT DISTINCT message_id, payload FROM messages WHERE payload IS NOT NULL),
+     g AS (SELECT payload, min(message_id) AS first_message_id, count(*) AS group_size
+           FROM ids GROUP BY payload HAVING count(*) > 1)
+SELECT ids.message_id, g.first_message_id, g.group_size FROM ids JOIN g USING (payload)
+"""
