@@ -44,10 +44,15 @@ def to_table_rows(status: DataFrame) -> DataFrame:
     return status.select(*STATUS_COLUMNS)
 
 
+def request_body() -> Column:
+    """Six-field JSON body sent to a rule service, nulls written as null."""
+    body = F.struct("amount", "dateTime", "cardNo", "longitude", "latitude", "category")
+    return F.to_json(body, _JSON_OPTIONS)
+
+
 def transactions_to_json(transactions: DataFrame) -> DataFrame:
     """message_id and the six-field JSON body sent to a rule service."""
-    body = F.struct("amount", "dateTime", "cardNo", "longitude", "latitude", "category")
-    return transactions.select("message_id", F.to_json(body, _JSON_OPTIONS).alias("value"))
+    return transactions.select("message_id", request_body().alias("value"))
 
 
 def status_json(status: DataFrame) -> Column:

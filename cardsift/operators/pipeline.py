@@ -47,3 +47,17 @@ def routed(classified: DataFrame, rules=None, scorer=None) -> DataFrame:
     scored = scoring.score_model(status, scorer)
     return scored.withColumn(
         "route", F.when(F.col("reason").isNotNull(), F.lit("rejected")).otherwise(route()))
+
+
+def screen_with_services(messages: DataFrame, make_rule_client, make_model_client,
+                         mode: str = "argmax") -> DataFrame:
+    """Screening with outside services (see ``operators.clients``): one row
+    per accepted message with the eight status columns, ``error`` and
+    ``route``. A row whose model call failed has a null model verdict and
+    no route."""
+    from cardsift.operators import clients
+
+    transactions = ingest.parse_transactions(messages)
+    status = clients.apply_external_rules(transactions, make_rule_client)
+    scored = clients.score_external_model(status, make_model_client, mode)
+    return scored.select("message_id", *STATUS_COLUMNS, "error", route().alias("route"))
