@@ -134,3 +134,21 @@ def rules_vs_service(example_verdicts: DataFrame, rule_replies: DataFrame) -> Da
             .join(service, "message_id")
             .groupBy("example_flag", "service_flag")
             .agg(F.count(F.lit(1)).alias("messages")))
+
+
+def rule_reply_outcome(http_status: Column, reply: Column) -> Column:
+    """'transport_failure' (no reply), 'error_status' (HTTP 400 or above),
+    'valid' (the body is true in any case) or 'invalid'."""
+    return (F.when(http_status.isNull() | reply.isNull(), F.lit("transport_failure"))
+            .when(http_status >= 400, F.lit("error_status"))
+            .when(rule_reply_flag(reply) == 1, F.lit("valid"))
+            .otherwise(F.lit("invalid")))
+
+
+def rule_service_health(rule_replies: DataFrame) -> DataFrame:
+    """Rule-service replies per UTC hour of reply and outcome."""
+    from cardsift.functions.time import utc_hour_start
+    outcome = rule_reply_outcome(F.col("http_status"), F.col("reply"))
+    return (rule_replies.groupBy(utc_hour_start(F.col("replied_at")).alias("hour_start"),
+                                 outcome.alias("outcome"))
+            .agg(F.count(F.lit(1)).alias("replies")))

@@ -85,3 +85,22 @@ def heavy_hitter_cards(parsed: DataFrame, share: float = 0.01) -> DataFrame:
         F.count(F.lit(1)).alias("rows"))
     total = parsed.select(F.count(F.lit(1))).scalar()
     return per_card.where(F.col("rows") >= F.lit(share) * total)
+
+
+def reject_reasons_by_hour(classified: DataFrame) -> DataFrame:
+    """Quarantined messages per UTC publish hour and reason."""
+    from cardsift.functions.time import utc_hour_start
+    return (classified.where(F.col("reason").isNotNull())
+            .groupBy(utc_hour_start(F.col("publish_time")).alias("hour_start"), "reason")
+            .agg(F.count(F.lit(1)).alias("messages")))
+
+
+def impossible_travel(distances: DataFrame, max_kmh: float = 900.0,
+                      min_km: float = 1.0) -> DataFrame:
+    """Rows of ``sequence.consecutive_card_distance`` whose implied speed
+    from the card's previous transaction exceeds ``max_kmh``; a move of at
+    least ``min_km`` within the same second counts as infinitely fast."""
+    km, sec = F.col("km_from_previous"), F.col("seconds_since_previous")
+    speed = F.when(sec > 0, km / (sec / 3600.0))
+    too_fast = (km >= min_km) & ((sec == 0) | (speed > max_kmh))
+    return distances.where(too_fast).withColumn("speed_kmh", speed)

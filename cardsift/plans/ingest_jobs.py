@@ -85,6 +85,16 @@ def consecutive_card_distance(spark: SparkSession, tables_dir: str) -> DataFrame
                       t.alias("transaction_time"), "latitude", "longitude"))
 
 
+
+def reject_reasons_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined messages per publish hour and reason."""
+    return traffic.reject_reasons_by_hour(ingest.classify_messages(messages(spark, tables_dir)))
+
+
+def impossible_travel_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions too far from the card's previous one for the time between."""
+    return traffic.impossible_travel(consecutive_card_distance(spark, tables_dir))
+
 # Reference SQL (DuckDB, tables registered as views under their names) for
 # the jobs above that need no lenient parsing; tests compare each job with it.
 

@@ -71,6 +71,11 @@ def example_rules_vs_service(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replies.rules_vs_service(example, _rule_replies(spark, tables_dir))
 
 
+
+def rule_service_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rule-service replies per hour by outcome."""
+    return replies.rule_service_health(_rule_replies(spark, tables_dir))
+
 # Reference SQL (DuckDB, tables registered as views under their names) for
 # the jobs above; tests compare each job with it.
 
@@ -134,3 +139,12 @@ SELECT message_id, count(*) AS replies,
 FROM rule_replies GROUP BY 1
 HAVING count(*) FILTER (WHERE {RULE_FLAG_SQL} = 1) BETWEEN 1 AND count(*) - 1
 """
+
+RULE_SERVICE_HEALTH_SQL = f"""
+SELECT make_timestamp(CAST(floor(epoch(replied_at) / 3600) * 3600 * 1000000 AS BIGINT)) AS hour_start,
+       CASE WHEN http_status IS NULL OR reply IS NULL THEN 'transport_failure'
+            WHEN http_status >= 400 THEN 'error_status'
+            WHEN {RULE_FLAG_SQL} = 1 THEN 'valid' ELSE 'invalid' END AS outcome,
+       count(*) AS replies
+FROM rule_replies GROUP BY ALL
+"""

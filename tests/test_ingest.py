@@ -9,6 +9,10 @@ from cardsift.schemas import MESSAGE
 from tests import brute_force
 
 
+# Every payload in this file is made up for the test; the malformed and
+# mistyped ones are corrupted on purpose.
+
+
 def _messages(spark, payloads):
     rows = [(str(i), None, None if p is None else bytearray(p)) for i, p in enumerate(payloads)]
     return spark.createDataFrame(rows, MESSAGE)

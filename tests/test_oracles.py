@@ -31,3 +31,9 @@ CASES = [
 def test_job_matches_reference_sql(spark, request, which, job, sql):
     tables = request.getfixturevalue(which)
     assert_same(job(spark, tables), tables, sql)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_rule_service_health(spark, request, which):
+    tables = request.getfixturevalue(which)
+    assert_same(R.rule_service_health(spark, tables), tables, R.RULE_SERVICE_HEALTH_SQL)

@@ -255,6 +255,7 @@ def bf_category_key(text):
 
 
 def test_rule_edge_cases(spark):
+    # Transactions made up for the test, including malformed card and time text.
     rows = [("a", 500.0, "2025-03-01 10:00:00", "123456789", 0.0, 0.0, "x"),
             ("b", 500.01, "2025-03-01 10:00:00", "123456789", 0.0, 0.0, "x"),
             ("c", 5.0, "1608428547", "1234 5678 9012", 0.0, 0.0, "x"),
@@ -280,3 +281,14 @@ def test_example_scorer_night_fuel_bonus(spark):
     df = spark.createDataFrame(rows, "message_id string, " + STATUS.simpleString()[7:-1].replace(":", " "))
     got = {r.message_id: r.ml_fraud_status for r in scoring.score_model(df).collect()}
     assert got == {"n": 1, "d": 0, "u": 0, "h": 1}
+
+
+def test_reject_reasons_by_hour(spark, sample):
+    tables, _, reasons = sample
+    want = collections.Counter()
+    for _, pub, reason in reasons:
+        if reason is not None:
+            hour = pub.astimezone(timezone.utc).replace(minute=0, second=0, microsecond=0, tzinfo=None)
+            want[(hour, reason)] += 1
+    got = {(r.hour_start, r.reason): r.messages for r in I.reject_reasons_by_hour(spark, tables).collect()}
+    assert got == dict(want)

@@ -15,6 +15,7 @@ def _brute_force(rows):
 
 
 def test_previous_transaction_with_a_hot_card_spread_over_partitions(spark):
+    # Transactions made up for the test.
     rnd = random.Random(7)
     rows = []
     for i in range(3000):
@@ -37,3 +38,14 @@ def test_empty_input(spark):
     df = spark.createDataFrame([], "message_id string, cc_number string, transaction_time timestamp, "
                                    "latitude double, longitude double")
     assert sequence.consecutive_card_distance(df, partitions=4).count() == 0
+
+
+def test_impossible_travel_flags_fast_moves_only(spark):
+    from cardsift.operators import traffic
+    # Distances made up for the test.
+    rows = [("a", "c1", 3600, 500.0), ("b", "c1", 3600, 1000.0), ("c", "c1", 0, 5.0),
+            ("d", "c1", 0, 0.2), ("e", "c1", None, None)]
+    df = spark.createDataFrame(rows, "message_id string, cc_number string, "
+                                     "seconds_since_previous long, km_from_previous double")
+    got = {r.message_id: r.speed_kmh for r in traffic.impossible_travel(df).collect()}
+    assert got == {"b": 1000.0, "c": None}
