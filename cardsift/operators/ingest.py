@@ -16,7 +16,7 @@ generator so that later filters cannot be rewritten into a second parse.
 from pyspark.sql import Column, DataFrame, functions as F
 
 from cardsift.functions.text import decode_utf8, drop_dangling_commas
-from cardsift.schemas import NUMBER_FIELDS, TEXT_FIELDS, TRANSACTION_FIELDS
+from cardsift.schemas import NUMBER_FIELDS, TRANSACTION_FIELDS
 
 # A decimal number written as text, e.g. "9.16", "-3", "1.5e2"; no padding.
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"

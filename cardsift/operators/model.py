@@ -19,7 +19,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Bucketizer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from cardsift.functions.text import category_key
 from cardsift.functions.time import event_time, utc_hour
@@ -72,6 +72,11 @@ def fit(examples: DataFrame) -> PipelineModel:
     return training_pipeline().fit(examples)
 
 
+def train_model(labeled: DataFrame) -> PipelineModel:
+    """Fit the classifier on labeled transactions (exact repeats once)."""
+    return fit(labeled_examples(labeled))
+
+
 def predict(model: PipelineModel, prepared: DataFrame) -> DataFrame:
     """Adds ``probability`` (of fraud, DOUBLE) and ``prediction`` (INT) to
     rows carrying the ``features`` columns; all model columns are dropped."""

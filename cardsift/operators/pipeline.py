@@ -30,7 +30,7 @@ def screen_classified(classified: DataFrame, rules=None, scorer=None) -> DataFra
     return screened.select("message_id", *STATUS_COLUMNS, route().alias("route"))
 
 
-def screen_messages(messages: DataFrame, rules=None, scorer=None) -> DataFrame:
+def screen_batch(messages: DataFrame, rules=None, scorer=None) -> DataFrame:
     """Bounded or unbounded screening of raw messages: one row per accepted
     message with the eight status columns and its route."""
     return screen_classified(ingest.classify_messages(messages), rules, scorer)

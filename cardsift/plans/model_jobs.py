@@ -8,7 +8,7 @@ before use, so every prediction comes from the persisted model.
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cardsift.operators import ingest, model, pipeline
+from cardsift.operators import model, pipeline
 from cardsift.plans.ingest_jobs import messages, parse_transactions
 from cardsift.sources.tables import read_table
 from cardsift.sources.workspace import fresh_dir
@@ -50,7 +50,7 @@ def evaluate_fraud_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_with_trained_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Screen every stored message with the trained model as the scorer."""
     trained = PipelineModel.load(fit_and_save(spark, tables_dir))
-    return pipeline.screen_messages(messages(spark, tables_dir),
+    return pipeline.screen_batch(messages(spark, tables_dir),
                                     scorer=model.model_scorer(trained))
 
 

@@ -53,7 +53,7 @@ def route_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def screen_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bounded end-to-end screening of every stored message."""
-    return pipeline.screen_messages(messages(spark, tables_dir))
+    return pipeline.screen_batch(messages(spark, tables_dir))
 
 
 def flagged_with_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:

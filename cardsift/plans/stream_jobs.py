@@ -5,11 +5,10 @@ Each job runs its stream to the end of the available input (an
 folder, then returns what was written.
 """
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from cardsift.operators import outputs
 from cardsift.plans import screening_jobs
-from cardsift.schemas import STATUS_COLUMNS
 from cardsift.sources import topics
 from cardsift.sources.tables import read_table
 from cardsift.sources.workspace import fresh_dir
@@ -62,21 +61,18 @@ def card_hourly_velocity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sinks.read_latest(spark, path, ["cc_number", "hour_start"])
 
 
-def _publish(spark: SparkSession, status: DataFrame) -> DataFrame:
-    topic = fresh_dir(spark, "topic")
-    topics.append_messages(
-        topics.as_messages(status, outputs.status_json(status), F.col("message_id")), topic)
-    return topics.read_topic(spark, topic).select("message_id", "payload")
-
-
 def publish_fraud(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fraud notifications published to a new fraud topic."""
-    return _publish(spark, screening_jobs.filter_fraud(spark, tables_dir))
+    topic = fresh_dir(spark, "fraud-topic")
+    topics.publish_fraud(screening_jobs.score_model(spark, tables_dir), topic)
+    return topics.read_topic(spark, topic).select("message_id", "payload")
 
 
 def publish_genuine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Genuine notifications published to a new status topic."""
-    return _publish(spark, screening_jobs.filter_genuine(spark, tables_dir))
+    topic = fresh_dir(spark, "genuine-topic")
+    topics.publish_genuine(screening_jobs.score_model(spark, tables_dir), topic)
+    return topics.read_topic(spark, topic).select("message_id", "payload")
 
 
 def publish_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,10 +17,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cardsift.operators import ingest, pipeline
-from cardsift.operators.outputs import status_json
 from cardsift.schemas import STATUS_COLUMNS
 from cardsift.sources.tables import require_table, write_batch
-from cardsift.sources.topics import append_messages, as_messages, read_topic_stream
+from cardsift.sources.topics import publish_fraud, publish_genuine, read_topic_stream
 from cardsift.streaming.sinks import stream_id_for, write_batch_folder
 
 
@@ -45,13 +44,9 @@ def screening_batch_writer(table: str = None, fraud_topic: str = None,
             if rejects:
                 write_batch_folder(ingest.rejected(classified), rejects, writer_id, batch_id)
             if fraud_topic:
-                fraud = screened.where(F.col("route") == "fraud")
-                append_messages(as_messages(fraud, status_json(fraud), F.col("message_id")),
-                                fraud_topic)
+                publish_fraud(screened, fraud_topic)
             if genuine_topic:
-                genuine = screened.where(F.col("route") == "genuine")
-                append_messages(as_messages(genuine, status_json(genuine), F.col("message_id")),
-                                genuine_topic)
+                publish_genuine(screened, genuine_topic)
         finally:
             classified.unpersist()
 
@@ -104,6 +99,6 @@ def backfill(messages: DataFrame, table: str, start=None, end=None,
     if end is not None:
         selected = selected.where(F.col("publish_time") < F.lit(end).cast("timestamp"))
     writer_id = stream_id_for(f"backfill:{start}:{end}")
-    screened = pipeline.screen_messages(selected, rules, scorer)
+    screened = pipeline.screen_batch(selected, rules, scorer)
     write_batch(screened.select(*STATUS_COLUMNS), table, writer_id, 0)
     return writer_id

@@ -25,11 +25,11 @@ def test_trained_scorer_gives_same_flags_in_batch_and_stream(spark, odd, scratch
     train, _ = model_jobs._split(spark, odd)
     scorer = model.model_scorer(model.fit(train))
     messages = spark.read.parquet(f"{odd}/messages.parquet")
-    batch = pipeline.screen_messages(messages, scorer=scorer)
+    batch = pipeline.screen_batch(messages, scorer=scorer)
     topic = f"{scratch_dir}/topic"
     messages.repartition(3).write.parquet(topic)
     stream = spark.readStream.schema(messages.schema).option("maxFilesPerTrigger", 1).parquet(topic)
-    q = (pipeline.screen_messages(stream, scorer=scorer).writeStream.format("parquet")
+    q = (pipeline.screen_batch(stream, scorer=scorer).writeStream.format("parquet")
          .option("path", f"{scratch_dir}/out").option("checkpointLocation", f"{scratch_dir}/ck")
          .trigger(availableNow=True).start())
     q.awaitTermination()

@@ -9,13 +9,13 @@ def _plan(df):
 
 
 def test_batch_screening_is_one_stage_without_python_and_parses_once(spark, sf001):
-    plan = _plan(pipeline.screen_messages(read_table(spark, sf001, "messages")))
+    plan = _plan(pipeline.screen_batch(read_table(spark, sf001, "messages")))
     assert "Exchange" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert plan.count("parseJson") == 1
 
 
 def test_scan_reads_only_needed_columns(spark, sf001):
-    df = pipeline.screen_messages(read_table(spark, sf001, "messages"))
+    df = pipeline.screen_batch(read_table(spark, sf001, "messages"))
     plan = _plan(df)
     assert "ReadSchema: struct<message_id:string,payload:binary>" in plan

@@ -9,7 +9,6 @@ from datetime import timezone
 
 import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from cardsift.operators import outputs, rules, scoring
 from cardsift.plans import ingest_jobs as I, reply_jobs as R, screening_jobs as S

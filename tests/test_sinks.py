@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from cardsift.sources import topics
 from cardsift.sources.tables import MissingTableError, append_rows, write_batch

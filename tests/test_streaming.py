@@ -71,7 +71,7 @@ def test_screen_stream_equals_batch_and_feeds_every_output(spark, topic_parts, s
                                 out["rejects"], out["ckpt"], trigger={"availableNow": True},
                                 max_files_per_trigger=2)
     q.awaitTermination()
-    batch = pipeline.screen_messages(messages)
+    batch = pipeline.screen_batch(messages)
     stored = spark.table(table)
     assert stored.select("batch_id").distinct().count() > 1
     assert _same(stored.select(*STATUS_COLUMNS), batch.select(*STATUS_COLUMNS))
@@ -90,11 +90,11 @@ def test_replayed_batch_does_not_double_status_rows(spark, odd, scratch_dir):
     batch = spark.read.parquet(f"{odd}/messages.parquet")
     write(batch, 0)
     write(batch, 0)  # the same micro-batch again, as after a crash
-    assert spark.table(table).count() == pipeline.screen_messages(batch).count()
+    assert spark.table(table).count() == pipeline.screen_batch(batch).count()
     # Topic appends are at-least-once: the replay repeats every notification
     # under the same message ids.
     fraud_rows = topics.read_topic(spark, fraud)
-    assert fraud_rows.count() == 2 * pipeline.screen_messages(batch).where("route='fraud'").count()
+    assert fraud_rows.count() == 2 * pipeline.screen_batch(batch).where("route='fraud'").count()
 
 
 def test_missing_status_table_fails_and_is_not_created(spark, topic_parts, scratch_dir):
@@ -111,7 +111,7 @@ def test_backfill_rerun_replaces_its_rows(spark, odd, scratch_dir):
     screening.backfill(messages, table, "2025-03-05", "2025-03-10")
     screening.backfill(messages, table, "2025-03-05", "2025-03-10")
     in_range = messages.where("publish_time >= '2025-03-05' AND publish_time < '2025-03-10'")
-    assert spark.table(table).count() == pipeline.screen_messages(in_range).count() > 0
+    assert spark.table(table).count() == pipeline.screen_batch(in_range).count() > 0
 
 
 def test_running_counts_equal_batch_and_survive_restart(spark, topic_parts, scratch_dir):
