@@ -85,6 +85,17 @@ def append_status_stream(spark: SparkSession, topic: str, table: str, checkpoint
             .start())
 
 
+def utc_instant(value):
+    """A TIMESTAMP literal for a datetime or ISO-8601 text; naive values
+    are read as UTC, whatever the session time zone."""
+    from datetime import datetime, timezone
+    when = datetime.fromisoformat(value) if isinstance(value, str) else value
+    if when.tzinfo is None:
+        when = when.replace(tzinfo=timezone.utc)
+    micros = round(when.timestamp() * 1_000_000)
+    return F.timestamp_micros(F.lit(micros))
+
+
 def backfill(messages: DataFrame, table: str, start=None, end=None,
              rules=None, scorer=None) -> str:
     """Screen stored messages with ``start <= publish_time < end`` (either
@@ -95,9 +106,9 @@ def backfill(messages: DataFrame, table: str, start=None, end=None,
     require_table(messages.sparkSession, table)
     selected = messages
     if start is not None:
-        selected = selected.where(F.col("publish_time") >= F.lit(start).cast("timestamp"))
+        selected = selected.where(F.col("publish_time") >= utc_instant(start))
     if end is not None:
-        selected = selected.where(F.col("publish_time") < F.lit(end).cast("timestamp"))
+        selected = selected.where(F.col("publish_time") < utc_instant(end))
     writer_id = stream_id_for(f"backfill:{start}:{end}")
     screened = pipeline.screen_batch(selected, rules, scorer)
     write_batch(screened.select(*STATUS_COLUMNS), table, writer_id, 0)

@@ -153,3 +153,32 @@ def test_stream_dedupe_drops_copies_across_batches(spark, topic_parts, scratch_d
     got = spark.read.parquet(sink)
     assert got.count() == messages.select("message_id").distinct().count()
     assert got.select("message_id").distinct().count() == got.count()
+
+
+def test_stream_dedupe_with_retention_bounds_state_and_keeps_one_copy(spark, topic_parts, scratch_dir):
+    base, messages = topic_parts
+    topic = f"{scratch_dir}/topic"
+    messages.write.parquet(topic)
+    messages.write.mode("append").parquet(topic)
+    sink, ckpt = f"{scratch_dir}/dedupe", f"{scratch_dir}/dedupe-ckpt"
+    q = (counters.dedupe_stream(topics.read_topic_stream(spark, topic, 1), retention="30 days")
+         .writeStream.format("parquet").option("path", sink).option("checkpointLocation", ckpt)
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = spark.read.parquet(sink)
+    assert got.select("message_id").distinct().count() == got.count()
+    assert got.count() == messages.select("message_id").distinct().count()
+
+
+def test_backfill_range_is_read_in_utc_whatever_the_session_zone(spark, odd, scratch_dir):
+    table = _status_table(spark, scratch_dir, "backfill_zone")
+    messages = spark.read.parquet(f"{odd}/messages.parquet")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        screening.backfill(messages, table, "2025-03-05", "2025-03-10")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    in_range = messages.where((F.unix_seconds("publish_time") >= 1741132800)
+                              & (F.unix_seconds("publish_time") < 1741564800))
+    assert spark.table(table).count() == pipeline.screen_batch(in_range).count()
