@@ -69,7 +69,16 @@ def labeled_examples(labeled: DataFrame) -> DataFrame:
 
 
 def fit(examples: DataFrame) -> PipelineModel:
-    return training_pipeline().fit(examples)
+    """Fit the pipeline; the examples are cached for the duration, since the
+    indexer, the encoders and every optimizer iteration read them again."""
+    from pyspark import StorageLevel
+    if examples.is_cached:
+        return training_pipeline().fit(examples)
+    cached = examples.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return training_pipeline().fit(cached)
+    finally:
+        cached.unpersist()
 
 
 def train_model(labeled: DataFrame) -> PipelineModel:
