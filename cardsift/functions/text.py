@@ -7,8 +7,10 @@ from pyspark.sql import Column, functions as F
 # string values from exhausting the regex engine's stack.
 _STRING_OR_DANGLING_COMMA = r'("(?:[^"\\]++|\\.)*+")|,[ \t\r\n]*+(?=[}\]])'
 
-# ASCII white space at either end of a text.
-_EDGE_SPACE = r"^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$"
+# Unicode white space (the White_Space property: ASCII spaces and controls
+# \t\n\v\f\r, U+0085, U+00A0 no-break space, U+1680, U+2000-U+200A,
+# U+2028, U+2029, U+202F, U+205F, U+3000) at either end of a text.
+_EDGE_SPACE = r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+\z"
 
 
 def decode_utf8(payload: Column) -> Column:
@@ -22,8 +24,8 @@ def drop_dangling_commas(text: Column) -> Column:
     return F.regexp_replace(text, F.lit(_STRING_OR_DANGLING_COMMA), F.lit("$1"))
 
 
-def trim_ascii(text: Column) -> Column:
-    """Strip ASCII white space from both ends; other characters are kept."""
+def trim_space(text: Column) -> Column:
+    """Strip Unicode white space from both ends; other characters are kept."""
     return F.regexp_replace(text, F.lit(_EDGE_SPACE), F.lit(""))
 
 
@@ -32,5 +34,5 @@ def category_key(category: Column, empty_as=None) -> Column:
 
     A null category, or one that is empty after trimming, becomes ``empty_as``
     (null by default)."""
-    key = F.lower(trim_ascii(category))
+    key = F.lower(trim_space(category))
     return F.when(key.isNull() | (key == ""), F.lit(empty_as)).otherwise(key)

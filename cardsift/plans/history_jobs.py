@@ -68,6 +68,9 @@ EVENT_TIME_SQL = """CASE
 END"""
 
 FRAUD_SQL = "(ml_fraud_status = 1 OR rule_fraud_status = 0)"
+
+# Unicode White_Space characters as an RE2 character-class body.
+UNICODE_SPACE_SQL = "\\t\\n\\x0B\\f\\r \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}"
 GENUINE_SQL = "(ml_fraud_status = 0 AND rule_fraud_status = 1)"
 
 DAILY_ROUTE_COUNTS_SQL = f"""
@@ -80,7 +83,7 @@ FROM status_history GROUP BY 1
 
 CATEGORY_FRAUD_RATE_SQL = f"""
 WITH k AS (
-  SELECT nullif(lower(regexp_replace(category, '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g')), '')
+  SELECT nullif(lower(regexp_replace(category, '^[{UNICODE_SPACE_SQL}]+|[{UNICODE_SPACE_SQL}]+$', '', 'g')), '')
            AS category, ml_fraud_status, rule_fraud_status
   FROM status_history)
 SELECT category, count(*) AS rows, count(*) FILTER (WHERE {FRAUD_SQL}) AS fraud,

@@ -9,6 +9,10 @@ import math
 import re
 from datetime import datetime, timezone
 
+# Characters with the Unicode White_Space property.
+UNICODE_SPACE = ("\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+                 + "\u2028\u2029\u202f\u205f\u3000")
+
 SIX = ["amount", "dateTime", "cardNo", "longitude", "latitude", "category"]
 NUMBERS = {"amount", "latitude", "longitude"}
 DANGLING = re.compile(r'("(?:[^"\\]|\\.)*")|,[ \t\r\n]*(?=[}\]])')

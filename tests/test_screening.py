@@ -250,7 +250,7 @@ def test_approximate_traffic_jobs_are_within_bounds(spark, sample):
 
 
 def bf_category_key(text):
-    return text.strip(" \t\n\r\f\v").lower()
+    return text.strip(bf.UNICODE_SPACE).lower()
 
 
 def test_rule_edge_cases(spark):
