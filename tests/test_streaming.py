@@ -182,3 +182,12 @@ def test_backfill_range_is_read_in_utc_whatever_the_session_zone(spark, odd, scr
     in_range = messages.where((F.unix_seconds("publish_time") >= 1741132800)
                               & (F.unix_seconds("publish_time") < 1741564800))
     assert spark.table(table).count() == pipeline.screen_batch(in_range).count()
+
+
+def test_empty_micro_batch_writes_nothing(spark, odd, scratch_dir):
+    table = _status_table(spark, scratch_dir, "empty_batch_status")
+    write = screening.screening_batch_writer(table=table, fraud_topic=f"{scratch_dir}/fraud",
+                                             rejects=f"{scratch_dir}/rejects", writer_id="w")
+    empty = spark.read.parquet(f"{odd}/messages.parquet").limit(0)
+    write(empty, 0)
+    assert spark.table(table).count() == 0
