@@ -1,9 +1,10 @@
 """Scratch space for jobs that write: topics, sinks, checkpoints, models.
 
-On a cluster the shared folder named by ``spark.checkpoint.dir`` is used, so
-every executor and a restarted driver see the same files. Only when the
-session has no checkpoint folder (a local run) is a fresh local folder made
-and registered as the session's checkpoint folder.
+The shared folder named by ``spark.checkpoint.dir`` is used, so every
+executor and a restarted driver see the same files. Only a local session
+(master ``local[...]``) without that setting gets a fresh local folder,
+registered as the session's checkpoint folder; on a cluster the setting is
+required.
 """
 
 import tempfile
@@ -12,15 +13,23 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+class MissingCheckpointDirError(RuntimeError):
+    """A cluster session has no shared ``spark.checkpoint.dir``."""
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
-        configured = sc.getConf().get("spark.checkpoint.dir", None)
+        configured = spark.conf.get("spark.checkpoint.dir", None) or \
+            sc.getConf().get("spark.checkpoint.dir", None)
         if configured:
             sc.setCheckpointDir(configured)
-        else:
+        elif sc.master.startswith("local"):
             sc.setCheckpointDir(tempfile.mkdtemp(prefix="cardsift-"))
+        else:
+            raise MissingCheckpointDirError(
+                "set spark.checkpoint.dir to a folder shared by the driver and all executors")
         root = sc.getCheckpointDir()
     return root.rstrip("/")
 
