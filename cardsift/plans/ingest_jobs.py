@@ -4,13 +4,20 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cardsift.operators import ingest, traffic
 from cardsift.schemas import TRANSACTION_FIELDS
+from cardsift.sources import intake
 from cardsift.sources.tables import read_table
+from cardsift.sources.workspace import fresh_dir
 
 
 def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "messages")
 
 
+def messages_topic(tables_dir: str) -> str:
+    """The stored messages as a topic path (a glob, so a single file works)."""
+    return f"{tables_dir.rstrip('/')}/messages.parquet*"
+
+
 def parsed_with_publish_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     classified = ingest.classify_messages(messages(spark, tables_dir))
     return (classified.where(F.col("reason").isNull())
@@ -22,9 +29,18 @@ def parse_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.parse_transactions(messages(spark, tables_dir))
 
 
+def landed_intake(spark: SparkSession, tables_dir: str) -> str:
+    """Parse every stored message once into a new intake folder (see
+    ``sources.intake``) and return its path."""
+    path = fresh_dir(spark, "intake")
+    intake.land(messages(spark, tables_dir), path)
+    return path
+
+
 def reject_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantined messages with the first reason that applies."""
-    return ingest.reject_messages(messages(spark, tables_dir))
+    """Quarantined messages with the first reason that applies, as written
+    to the quarantine partition of a new intake folder."""
+    return intake.quarantine(spark, landed_intake(spark, tables_dir))
 
 
 def ingest_counts_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,8 +54,20 @@ def redelivered_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedupe_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One copy of each message id."""
-    return traffic.dedupe_messages(messages(spark, tables_dir))
+    """One copy of each message id, with the stored topic read as a stream
+    whose checkpoint remembers the ids already emitted."""
+    from cardsift.sources.topics import read_topic_stream
+    from cardsift.streaming.counters import dedupe_stream
+
+    sink, checkpoint = fresh_dir(spark, "dedupe"), fresh_dir(spark, "dedupe-ckpt")
+    query = (dedupe_stream(read_topic_stream(spark, messages_topic(tables_dir))).writeStream
+             .format("parquet").option("path", sink)
+             .option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return spark.read.parquet(sink)
 
 
 def double_submitted_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsift.operators import outputs
 from cardsift.plans import screening_jobs
+from cardsift.plans.ingest_jobs import messages_topic
 from cardsift.sources import topics
 from cardsift.sources.tables import read_table
 from cardsift.sources.workspace import fresh_dir
@@ -18,11 +19,6 @@ from cardsift.streaming import topics as stream_topics
 _RUN_ONCE = {"availableNow": True}
 
 
-def messages_topic(tables_dir: str) -> str:
-    """The stored messages as a topic path (a glob, so a single file works)."""
-    return f"{tables_dir.rstrip('/')}/messages.parquet*"
-
-
 def _finish(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:

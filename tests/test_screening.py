@@ -291,3 +291,10 @@ def test_reject_reasons_by_hour(spark, sample):
             want[(hour, reason)] += 1
     got = {(r.hour_start, r.reason): r.messages for r in I.reject_reasons_by_hour(spark, tables).collect()}
     assert got == dict(want)
+
+
+def test_reject_messages_job_writes_the_quarantine(spark, sample):
+    tables, _, reasons = sample
+    got = collections.Counter((r.message_id, r.reason) for r in I.reject_messages(spark, tables).collect())
+    want = collections.Counter((mid, reason) for mid, _, reason in reasons if reason is not None)
+    assert got == want
