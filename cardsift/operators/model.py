@@ -53,7 +53,7 @@ def training_pipeline() -> Pipeline:
                       handleInvalid="keep"),
         VectorAssembler(inputCols=["f_log_amount", "f_night", "f_category_vec",
                                    "f_amount_vec", "f_hour_vec"],
-                        outputCol="features"),
+                        outputCol="features", handleInvalid="keep"),
         LogisticRegression(labelCol="label", weightCol="weight", regParam=0.01,
                            elasticNetParam=0.0, maxIter=100),
     ])
