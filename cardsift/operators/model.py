@@ -123,20 +123,26 @@ def auc(predictions: DataFrame, label: str = "is_fraud", score: str = "probabili
 
 
 def holdout_report(predictions: DataFrame) -> DataFrame:
-    """One row: held-out counts, ROC area, precision and recall."""
-    y, p = F.col("is_fraud") == 1, F.col("prediction") == 1
-    counts = predictions.agg(
-        F.count(F.lit(1)).alias("held_out"),
-        F.count_if(y).alias("held_out_fraud"),
-        F.count_if(y & p).alias("_tp"),
-        F.count_if(p).alias("_pp"))
-    area = auc(predictions) if predictions.where(y).limit(1).count() and \
-        predictions.where(~y).limit(1).count() else None
-    return counts.select(
-        "held_out", "held_out_fraud",
-        F.lit(area).cast("double").alias("auc"),
-        F.when(F.col("_pp") > 0, F.col("_tp") / F.col("_pp")).alias("precision"),
-        F.when(F.col("held_out_fraud") > 0, F.col("_tp") / F.col("held_out_fraud")).alias("recall"))
+    """One row: held-out counts, ROC area, precision and recall.
+
+    The predictions are cached while one aggregate and the ROC computation
+    read them; the report row holds only those few numbers."""
+    from pyspark import StorageLevel
+    spark = predictions.sparkSession
+    cached = (predictions.select("is_fraud", "probability", "prediction")
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        y, p = F.col("is_fraud") == 1, F.col("prediction") == 1
+        counts = cached.agg(F.count(F.lit(1)).alias("n"), F.count_if(y).alias("pos"),
+                            F.count_if(y & p).alias("tp"), F.count_if(p).alias("pp")).first()
+        area = auc(cached) if 0 < counts.pos < counts.n else None
+    finally:
+        cached.unpersist()
+    precision = counts.tp / counts.pp if counts.pp else None
+    recall = counts.tp / counts.pos if counts.pos else None
+    return spark.createDataFrame(
+        [(counts.n, counts.pos, area, precision, recall)],
+        "held_out BIGINT, held_out_fraud BIGINT, auc DOUBLE, precision DOUBLE, recall DOUBLE")
 
 
 def category_mix_drift(train_categories: DataFrame, live_categories: DataFrame) -> DataFrame:
