@@ -6,7 +6,7 @@ scan plus one code-generated stage: no shuffle, no Python.
 
 from pyspark.sql import DataFrame, functions as F
 
-from cardsift.operators import ingest, rules as rules_mod, scoring
+from cardsift.operators import clients, ingest, rules as rules_mod, scoring
 from cardsift.operators.outputs import route
 from cardsift.schemas import STATUS_COLUMNS
 
@@ -55,8 +55,6 @@ def screen_with_services(messages: DataFrame, make_rule_client, make_model_clien
     per accepted message with the eight status columns, ``error`` and
     ``route``. A row whose model call failed has a null model verdict and
     no route."""
-    from cardsift.operators import clients
-
     transactions = ingest.parse_transactions(messages)
     status = clients.apply_external_rules(transactions, make_rule_client)
     scored = clients.score_external_model(status, make_model_client, mode)

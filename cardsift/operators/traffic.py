@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, functions as F
 
 from cardsift.functions.text import category_key
-from cardsift.functions.time import event_time, utc_day, whole_hours_between
+from cardsift.functions.time import event_time, utc_day, utc_hour_start, whole_hours_between
 from cardsift.schemas import REJECT_REASONS
 
 
@@ -89,7 +89,6 @@ def heavy_hitter_cards(parsed: DataFrame, share: float = 0.01) -> DataFrame:
 
 def reject_reasons_by_hour(classified: DataFrame) -> DataFrame:
     """Quarantined messages per UTC publish hour and reason."""
-    from cardsift.functions.time import utc_hour_start
     return (classified.where(F.col("reason").isNotNull())
             .groupBy(utc_hour_start(F.col("publish_time")).alias("hour_start"), "reason")
             .agg(F.count(F.lit(1)).alias("messages")))

@@ -2,11 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cardsift.operators import ingest, traffic
+from cardsift.functions.time import event_time
+from cardsift.operators import ingest, sequence, traffic
 from cardsift.schemas import TRANSACTION_FIELDS
 from cardsift.sources import intake
 from cardsift.sources.tables import read_table
+from cardsift.sources.topics import read_topic_stream
 from cardsift.sources.workspace import fresh_dir
+from cardsift.streaming.counters import dedupe_stream
 
 
 def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,9 +59,6 @@ def redelivered_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dedupe_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One copy of each message id, with the stored topic read as a stream
     whose checkpoint remembers the ids already emitted."""
-    from cardsift.sources.topics import read_topic_stream
-    from cardsift.streaming.counters import dedupe_stream
-
     sink, checkpoint = fresh_dir(spark, "dedupe"), fresh_dir(spark, "dedupe-ckpt")
     query = (dedupe_stream(read_topic_stream(spark, messages_topic(tables_dir))).writeStream
              .format("parquet").option("path", sink)
@@ -102,9 +102,6 @@ def heavy_hitter_cards_approx(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def consecutive_card_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seconds and km since each card's previous transaction."""
-    from cardsift.functions.time import event_time
-    from cardsift.operators import sequence
-
     parsed = ingest.parse_transactions(messages(spark, tables_dir)).dropDuplicates(["message_id"])
     t = event_time(F.col("dateTime"))
     usable = parsed.where(t.isNotNull() & (F.abs("latitude") <= 90) & (F.abs("longitude") <= 180))

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cardsift.operators import outputs, pipeline, rules, scoring
-from cardsift.plans.ingest_jobs import parse_transactions
+from cardsift.plans.ingest_jobs import landed_intake, parse_transactions
 from cardsift.schemas import STATUS_COLUMNS
+from cardsift.sources import intake
 
 
 def apply_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,9 +56,6 @@ def screen_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bounded end-to-end screening of every stored message. Messages are
     parsed once into a new intake folder, whose rejected partition is the
     quarantine; the accepted transactions are judged, scored and routed."""
-    from cardsift.plans.ingest_jobs import landed_intake
-    from cardsift.sources import intake
-
     transactions = intake.accepted(spark, landed_intake(spark, tables_dir)).drop("publish_time")
     screened = pipeline.screen_transactions(transactions)
     return screened.select("message_id", *STATUS_COLUMNS, outputs.route().alias("route"))

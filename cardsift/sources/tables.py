@@ -1,7 +1,11 @@
 """Parquet tables and catalog tables."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from cardsift.schemas import LINEAGE_COLUMNS
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A table stored as ``<tables_dir>/<name>.parquet``."""
@@ -34,7 +38,6 @@ def append_rows(df: DataFrame, table: str) -> None:
 def has_lineage(spark: SparkSession, table: str) -> bool:
     """True when the table carries the writer-id and batch-number columns
     that make appends replay-safe."""
-    from cardsift.schemas import LINEAGE_COLUMNS
     return all(c in spark.table(table).columns for c in LINEAGE_COLUMNS)
 
 
@@ -46,13 +49,12 @@ def write_batch(df: DataFrame, table: str, writer_id: str, batch_id: int) -> Non
     rows replace partition (writer_id, batch_id) through a static-partition
     INSERT OVERWRITE, which leaves every other partition untouched. A table
     without these columns gets a plain (at-least-once) append."""
-    import uuid
     spark = df.sparkSession
     require_table(spark, table)
     if not has_lineage(spark, table):
         append_rows(df, table)
         return
-    data_columns = [c for c in spark.table(table).columns if c not in ("stream_id", "batch_id")]
+    data_columns = [c for c in spark.table(table).columns if c not in LINEAGE_COLUMNS]
     view = f"batch_{uuid.uuid4().hex}"
     df.select(*data_columns).createOrReplaceTempView(view)
     try:

@@ -12,6 +12,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from cardsift.functions.text import decode_utf8
+from cardsift.operators.outputs import filter_fraud, filter_genuine, status_json
 from cardsift.schemas import MESSAGE
 
 
@@ -64,17 +65,14 @@ def decoded(messages: DataFrame) -> DataFrame:
 def publish_status(status: DataFrame, topic: str) -> None:
     """Publish screened rows as notifications: the source ``message_id`` and
     the compact eight-field status JSON as UTF-8 payload."""
-    from cardsift.operators.outputs import status_json
     append_messages(as_messages(status, status_json(status), F.col("message_id")), topic)
 
 
 def publish_fraud(status: DataFrame, topic: str) -> None:
     """Send the rows that either check objects to to the fraud alert topic."""
-    from cardsift.operators.outputs import filter_fraud
     publish_status(filter_fraud(status), topic)
 
 
 def publish_genuine(status: DataFrame, topic: str) -> None:
     """Send the rows that both checks accept to the transaction status topic."""
-    from cardsift.operators.outputs import filter_genuine
     publish_status(filter_genuine(status), topic)
