@@ -76,9 +76,12 @@ def previous_in_sequence(rows: DataFrame, partitions: int = None) -> DataFrame:
             })
 
     spark = rows.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = ["key", "t_us", "message_id"]
-    ranged = rows.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # Without an explicit count the range exchange uses the session's shuffle
+    # partitions and adaptive execution may merge neighbouring ranges, which
+    # keeps the global order that the boundary repair below relies on.
+    ranged = (rows.repartitionByRange(partitions, *order) if partitions
+              else rows.repartitionByRange(*order)).sortWithinPartitions(*order)
     checkpoint_root(spark)
     # Cut the lineage in the shared checkpoint folder: both the rows and the
     # partition boundaries below read the same materialized output.
