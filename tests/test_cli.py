@@ -2,6 +2,7 @@ import os
 import subprocess
 import sys
 
+
 def _run(args, cwd):
     return subprocess.run([sys.executable, "-m", "cardsift", *args], cwd=cwd,
                           capture_output=True, text=True, timeout=600)
