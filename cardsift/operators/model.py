@@ -65,7 +65,11 @@ def labeled_examples(labeled: DataFrame) -> DataFrame:
     rows = labeled.dropDuplicates()
     prepared = features(rows, "trans_date_trans_time", "category", "amt")
     share = rows.select(F.avg(F.col("is_fraud").cast("double"))).scalar()
-    weight = F.when(F.col("is_fraud") == 1, 0.5 / share).otherwise(0.5 / (1 - share))
+    # Inverse class shares; equal weights when one class is absent.
+    balanced = (share > 0) & (share < 1)
+    weight = (F.when(~balanced, F.lit(1.0))
+              .when(F.col("is_fraud") == 1, 0.5 / share)
+              .otherwise(0.5 / (1 - share)))
     return prepared.withColumn("label", F.col("is_fraud").cast("double")).withColumn("weight", weight)
 
 

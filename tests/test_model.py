@@ -46,3 +46,14 @@ def test_category_mix_drift_shares(spark):
     assert got["b"] == (0.25, 0.0, None)
     assert got["c"] == (0.0, 1 / 3, None)
     assert got["(none)"][:2] == (0.25, 1 / 3)
+
+
+def test_examples_without_fraud_rows_get_equal_weights(spark):
+    # Labeled rows made up for the test, none of them fraud.
+    rows = [(i, "2025-01-01 10:00:00", "4000000000000001", "dining", 10.0 + i, 1.0, 2.0, 0, 0)
+            for i in range(5)]
+    labeled = spark.createDataFrame(rows, "txn_id long, trans_date_trans_time string, cc_num string, "
+                                          "category string, amt double, lat double, longitude double, "
+                                          "unix_time long, is_fraud int")
+    weights = {r.weight for r in model.labeled_examples(labeled).collect()}
+    assert weights == {1.0}
