@@ -80,14 +80,16 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     fields (null when rejected) and ``reason`` (null when accepted)."""
     text = drop_dangling_commas(decode_utf8(F.col("payload")))
     # "[text,0]" parses as a two-element array only when the text is one
-    # complete JSON value; trailing text after it makes the parse fail.
+    # complete JSON value; trailing text after it makes the parse fail. With
+    # the text also starting with "{" and ending with "}", only a contrived
+    # text that closes the wrapper itself (such as '{..},0]{..}') could pass.
     step1 = messages.select(
         "*",
-        text.rlike(r"^[ \t\r\n]*\{").alias("_starts_object"),
+        text.rlike(r"^[ \t\r\n]*\{[\s\S]*\}[ \t\r\n]*\z").alias("_braced"),
         F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]"))).alias("_doc"))
     doc = F.col("_doc")
     one_object = F.coalesce(
-        doc.isNotNull() & F.col("_starts_object")
+        doc.isNotNull() & F.col("_braced")
         & F.try_variant_get(doc, "$[1]", "variant").isNotNull()
         & F.try_variant_get(doc, "$[2]", "variant").isNull(),
         F.lit(False))

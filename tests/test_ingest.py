@@ -128,3 +128,9 @@ def test_partitioning_does_not_change_the_result(spark, sf001):
     a = ingest.parse_transactions(messages)
     b = ingest.parse_transactions(messages.repartition(7))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_text_closing_the_wrapper_early_is_malformed(spark):
+    body = b'{"amount":1,"dateTime":"d","cardNo":"c","longitude":0,"latitude":0,"category":"x"}'
+    [(reason, _)] = _outcomes(spark, [body + b",0]"])
+    assert reason == "malformed_json"
