@@ -10,6 +10,7 @@ from cardsift.sources.tables import read_table
 from cardsift.sources.topics import read_topic_stream
 from cardsift.sources.workspace import fresh_dir
 from cardsift.streaming.counters import dedupe_stream
+from cardsift.streaming.sinks import run_to_end
 
 
 def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,9 +65,7 @@ def dedupe_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
              .format("parquet").option("path", sink)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    run_to_end(query)
     return spark.read.parquet(sink)
 
 

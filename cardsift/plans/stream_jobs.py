@@ -19,16 +19,10 @@ from cardsift.streaming import topics as stream_topics
 _RUN_ONCE = {"availableNow": True}
 
 
-def _finish(query) -> None:
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-
-
 def read_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored message, read as a stream, as delivered to a sink."""
     sink, checkpoint = fresh_dir(spark, "topic-copy"), fresh_dir(spark, "topic-copy-ckpt")
-    _finish(stream_topics.copy_topic(spark, messages_topic(tables_dir), sink, checkpoint))
+    sinks.run_to_end(stream_topics.copy_topic(spark, messages_topic(tables_dir), sink, checkpoint))
     return stream_topics.delivered(spark, sink)
 
 
@@ -43,7 +37,7 @@ def route_counts_by_publish_hour(spark: SparkSession, tables_dir: str) -> DataFr
     """Running hourly intake, reject, fraud and genuine counts."""
     path, checkpoint = fresh_dir(spark, "hourly-routes"), fresh_dir(spark, "hourly-routes-ckpt")
     stream = topics.read_topic_stream(spark, messages_topic(tables_dir))
-    _finish(counters.run_running_aggregate(counters.route_counts_by_hour(stream),
+    sinks.run_to_end(counters.run_running_aggregate(counters.route_counts_by_hour(stream),
                                            path, checkpoint, _RUN_ONCE))
     return sinks.read_latest(spark, path, ["hour_start"])
 
@@ -52,7 +46,7 @@ def card_hourly_velocity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running per-card hourly transaction counts and amounts."""
     path, checkpoint = fresh_dir(spark, "velocity"), fresh_dir(spark, "velocity-ckpt")
     stream = topics.read_topic_stream(spark, messages_topic(tables_dir))
-    _finish(counters.run_running_aggregate(counters.card_hourly_velocity(stream),
+    sinks.run_to_end(counters.run_running_aggregate(counters.card_hourly_velocity(stream),
                                            path, checkpoint, _RUN_ONCE))
     return sinks.read_latest(spark, path, ["cc_number", "hour_start"])
 

@@ -10,6 +10,14 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 
+def run_to_end(query) -> None:
+    """Wait for a query started with an ``availableNow`` trigger and raise
+    its error, if any."""
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
 def stream_id_for(checkpoint: str) -> str:
     """Writer id tied to a checkpoint: a restart from the same checkpoint
     keeps it, a new checkpoint gets a new one."""

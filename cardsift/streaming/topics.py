@@ -9,6 +9,7 @@ its own log, so a restarted drain neither loses nor repeats rows.
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsift.sources.topics import decoded, read_topic_stream
+from cardsift.streaming.sinks import run_to_end
 
 
 def copy_topic(spark: SparkSession, topic: str, sink: str, checkpoint: str,
@@ -28,9 +29,7 @@ def drain_subscription(spark: SparkSession, topic: str, checkpoint: str, sink: s
              .format("parquet").option("path", sink)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    run_to_end(query)
 
 
 def delivered(spark: SparkSession, sink: str) -> DataFrame:
