@@ -19,3 +19,19 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     df = pipeline.screen_batch(read_table(spark, sf001, "messages"))
     plan = _plan(df)
     assert "ReadSchema: struct<message_id:string,payload:binary>" in plan
+
+
+def test_card_aggregates_combine_map_side_before_the_shuffle(spark, sf001):
+    from cardsift.plans import history_jobs, ingest_jobs
+    for job in (ingest_jobs.heavy_hitter_cards_approx, history_jobs.top_fraud_cards,
+                history_jobs.card_status_summary, ingest_jobs.count_per_element):
+        plan = _plan(job(spark, sf001))
+        assert "partial_count" in plan, job.__name__
+
+
+def test_card_joins_see_one_row_per_card(spark, sf001):
+    from cardsift.plans import history_jobs
+    plan = _plan(history_jobs.cards_unseen_in_history(spark, sf001))
+    # Both sides are aggregated per card before the anti join.
+    assert plan.count("HashAggregate") >= 4
+    assert "LeftAnti" in plan
