@@ -2,6 +2,8 @@
 
 import json
 
+import pytest
+
 from cardsift.operators import clients, pipeline
 from cardsift.schemas import MESSAGE
 
@@ -56,3 +58,16 @@ def test_screen_with_services_keeps_failed_calls(spark):
     sticky = pipeline.screen_with_services(_messages(spark), make_rule_client,
                                            make_model_client, mode="sticky")
     assert {r.amount: r.ml_fraud_status for r in sticky.collect()}[50.0] == 1
+
+
+def test_a_failing_rule_client_fails_the_job(spark):
+    from cardsift.operators.ingest import parse_transactions
+
+    def make_broken_client():
+        def call(body):
+            raise ConnectionError("rule service unreachable")
+        return call
+
+    status = clients.apply_external_rules(parse_transactions(_messages(spark)), make_broken_client)
+    with pytest.raises(Exception, match="rule service unreachable"):
+        status.collect()

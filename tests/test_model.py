@@ -23,7 +23,8 @@ def test_reloaded_model_predicts_identically_and_ranks_better_than_chance(spark,
 
 def test_trained_scorer_gives_same_flags_in_batch_and_stream(spark, odd, scratch_dir):
     train, _ = model_jobs._split(spark, odd)
-    scorer = model.model_scorer(model.fit(train))
+    model.fit(train).save(f"{scratch_dir}/model")
+    scorer = model.model_scorer(PipelineModel.load(f"{scratch_dir}/model"))
     messages = spark.read.parquet(f"{odd}/messages.parquet")
     batch = pipeline.screen_batch(messages, scorer=scorer)
     topic = f"{scratch_dir}/topic"
