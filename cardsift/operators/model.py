@@ -154,9 +154,11 @@ def category_mix_drift(train_categories: DataFrame, live_categories: DataFrame)
     Both inputs have a ``category`` column; keys are cleaned categories with
     '(none)' for null or empty."""
     def shares(df, name):
-        keyed = df.select(category_key(F.col("category"), "(none)").alias("category"))
-        total = keyed.select(F.count(F.lit(1))).scalar()
-        return keyed.groupBy("category").agg((F.count(F.lit(1)) / total).alias(name))
+        counts = (df.groupBy(category_key(F.col("category"), "(none)").alias("category"))
+                  .agg(F.count(F.lit(1)).alias("_n")))
+        # The total is summed from the per-key counts, reusing their shuffle.
+        total = counts.select(F.sum("_n")).scalar()
+        return counts.select("category", (F.col("_n") / total).alias(name))
 
     joined = shares(train_categories, "train_share").join(
         shares(live_categories, "live_share"), "category", "full")

@@ -83,7 +83,9 @@ def heavy_hitter_cards(parsed: DataFrame, share: float = 0.01) -> DataFrame:
     combined map-side and never lands whole in one task."""
     per_card = parsed.groupBy(F.col("cardNo").alias("cc_number")).agg(
         F.count(F.lit(1)).alias("rows"))
-    total = parsed.select(F.count(F.lit(1))).scalar()
+    # The total comes from the per-card counts, so the subquery reuses their
+    # shuffle output instead of parsing the messages a second time.
+    total = per_card.select(F.sum("rows")).scalar()
     return per_card.where(F.col("rows") >= F.lit(share) * total)
 
 
