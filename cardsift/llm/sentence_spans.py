@@ -29,7 +29,7 @@ def sentences(text: Column) -> Column:
 
 def _runs(docs: DataFrame) -> DataFrame:
     """(doc_id, place, run) for each run of sentences: its first sentence's number and its hash."""
-    cut = docs.where("doc_id is not null").select("doc_id", F.transform(sentences(F.col("text")), F.trim).alias("s"))
+    cut = docs.where("doc_id is not null").select("doc_id", F.transform(sentences(F.col("text")), lambda x: F.trim(x)).alias("s"))
     return cut.select("doc_id", F.posexplode(F.expr(f"""
         transform(slice(s, 1, greatest(size(s) - {SPAN - 1}, 0)), (x, i) -> case
             when length(x) + {' + '.join(f'length(s[i + {k}])' for k in range(1, SPAN))} >= {MIN_CHARS}
