@@ -75,22 +75,25 @@ def _outcome() -> Column:
                     *[F.col(_val(n)).alias(n) for n in TRANSACTION_FIELDS])
 
 
+#: Ends the array that a payload is wrapped in for parsing.
+MARKER = "end-of-payload-5f0c2a9e71d84b36"
+
+
 def classify_messages(messages: DataFrame) -> DataFrame:
     """Every message with its outcome: the input columns, the six parsed
     fields (null when rejected) and ``reason`` (null when accepted)."""
     text = drop_dangling_commas(decode_utf8(F.col("payload")))
-    # "[text,0]" parses as a two-element array only when the text is one
-    # complete JSON value; trailing text after it makes the parse fail. With
-    # the text also starting with "{" and ending with "}", only a contrived
-    # text that closes the wrapper itself (such as '{..},0]{..}') could pass.
+    # The text is followed by a marker inside an array. The marker is the
+    # array's second element only when the text is one complete JSON value; a
+    # text that closes the array itself has something else there.
     step1 = messages.select(
         "*",
         text.rlike(r"^[ \t\r\n]*\{[\s\S]*\}[ \t\r\n]*\z").alias("_braced"),
-        F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]"))).alias("_doc"))
+        F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{MARKER}"]'))).alias("_doc"))
     doc = F.col("_doc")
     one_object = F.coalesce(
         doc.isNotNull() & F.col("_braced")
-        & F.try_variant_get(doc, "$[1]", "variant").isNotNull()
+        & (F.try_variant_get(doc, "$[1]", "string") == MARKER)
         & F.try_variant_get(doc, "$[2]", "variant").isNull(),
         F.lit(False))
     per_field = []

@@ -4,7 +4,7 @@ Features come only from the six model inputs (time text, card number,
 category, amount, latitude, longitude): log amount, amount band, UTC hour
 of day, a night flag and the cleaned category. A ``SQLTransformer``-free
 column preparation (``features``) is shared by training and scoring, and
-the fitted MLlib ``PipelineModel`` (category index, one-hot encoders,
+the fitted MLlib ``PipelineModel`` (category hasher, one-hot encoders,
 assembler, classifier) is saved and reloaded as a whole.
 
 Fraud is rare, so training weights each class by the inverse of its share;
@@ -18,7 +18,7 @@ from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import Bucketizer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Bucketizer, FeatureHasher, OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, functions as F
 
@@ -30,6 +30,8 @@ AMOUNT_BANDS = [-float("inf"), math.log1p(10), math.log1p(50), math.log1p(100),
                 math.log1p(200), math.log1p(500), math.log1p(1000), math.log1p(2000),
                 float("inf")]
 THRESHOLD = 0.5
+# Categories are free text, so they are hashed; no list of them is gathered.
+CATEGORY_SLOTS = 1024
 
 
 def features(df: DataFrame, time_text: str, category: str, amount: str) -> DataFrame:
@@ -47,10 +49,10 @@ def features(df: DataFrame, time_text: str, category: str, amount: str) -> DataF
 
 def training_pipeline() -> Pipeline:
     return Pipeline(stages=[
-        StringIndexer(inputCol="f_category", outputCol="f_category_ix", handleInvalid="keep"),
+        FeatureHasher(inputCols=["f_category"], outputCol="f_category_vec", numFeatures=CATEGORY_SLOTS),
         Bucketizer(splits=AMOUNT_BANDS, inputCol="f_log_amount", outputCol="f_amount_band"),
-        OneHotEncoder(inputCols=["f_category_ix", "f_amount_band", "f_hour"],
-                      outputCols=["f_category_vec", "f_amount_vec", "f_hour_vec"],
+        OneHotEncoder(inputCols=["f_amount_band", "f_hour"],
+                      outputCols=["f_amount_vec", "f_hour_vec"],
                       handleInvalid="keep"),
         VectorAssembler(inputCols=["f_log_amount", "f_night", "f_category_vec",
                                    "f_amount_vec", "f_hour_vec"],
@@ -95,7 +97,7 @@ def predict(model: PipelineModel, prepared: DataFrame) -> DataFrame:
     rows carrying the ``features`` columns; all model columns are dropped."""
     scored = model.transform(prepared)
     p = vector_to_array(F.col("probability"))[1]
-    added = {"f_category_ix", "f_amount_band", "f_category_vec", "f_amount_vec",
+    added = {"f_amount_band", "f_category_vec", "f_amount_vec",
              "f_hour_vec", "features", "rawPrediction", "probability", "prediction"}
     keep = [c for c in prepared.columns if c not in added]
     return scored.select(*keep, p.alias("_p")).select(

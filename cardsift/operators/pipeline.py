@@ -54,8 +54,14 @@ def screen_with_services(messages: DataFrame, make_rule_client, make_model_clien
     """Screening with outside services (see ``operators.clients``): one row
     per accepted message with the eight status columns, ``error`` and
     ``route``. A row whose model call failed has a null model verdict and
-    no route."""
-    transactions = ingest.parse_transactions(messages)
+    the route ``scoring_error``."""
+    return screen_accepted_with_services(ingest.parse_transactions(messages), make_rule_client, make_model_client, mode)
+
+
+def screen_accepted_with_services(transactions: DataFrame, make_rule_client, make_model_client,
+                                  mode: str = "argmax") -> DataFrame:
+    """``screen_with_services`` for transactions that are parsed already."""
     status = clients.apply_external_rules(transactions, make_rule_client)
     scored = clients.score_external_model(status, make_model_client, mode)
-    return scored.select("message_id", *STATUS_COLUMNS, "error", route().alias("route"))
+    return scored.select("message_id", *STATUS_COLUMNS, "error", F.when(F.col("ml_fraud_status").isNull(), F.lit("scoring_error"))
+                         .otherwise(route()).alias("route"))

@@ -27,6 +27,10 @@ def dedupe_messages(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(["message_id"])
 
 
+#: Parts that the ids of one payload are dealt into for a join.
+JOIN_PARTS = 16
+
+
 def double_submitted(messages: DataFrame) -> DataFrame:
     """Ids whose payload bytes equal those of another id.
 
@@ -42,7 +46,10 @@ def double_submitted(messages: DataFrame) -> DataFrame:
               .agg(F.min("message_id").alias("first_message_id"),
                    F.count(F.lit(1)).alias("group_size"))
               .where(F.col("group_size") > 1))
-    return (ids.join(groups, ["_digest", "_bytes"])
+    # One payload may hold many ids, so each group is joined in parts.
+    parts = F.sequence(F.lit(0), F.lit(JOIN_PARTS - 1))
+    return (ids.withColumn("_part", F.pmod(F.xxhash64("message_id"), F.lit(JOIN_PARTS)).cast("int"))
+            .join(groups.withColumn("_part", F.explode(parts)), ["_digest", "_bytes", "_part"])
             .select("message_id", "first_message_id", "group_size"))
 
 
@@ -103,5 +110,5 @@ def impossible_travel(distances: DataFrame, max_kmh: float = 900.0,
     least ``min_km`` within the same second counts as infinitely fast."""
     km, sec = F.col("km_from_previous"), F.col("seconds_since_previous")
     speed = F.when(sec > 0, km / (sec / 3600.0))
-    too_fast = (km >= min_km) & ((sec == 0) | (speed > max_kmh))
+    too_fast = (speed > max_kmh) | ((sec == 0) & (km >= min_km))
     return distances.where(too_fast).withColumn("speed_kmh", speed)

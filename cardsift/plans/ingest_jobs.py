@@ -19,7 +19,7 @@ def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def messages_topic(tables_dir: str) -> str:
     """The stored messages as a topic path (a glob, so a single file works)."""
-    return f"{tables_dir.rstrip('/')}/messages.parquet*"
+    return f"{tables_dir.rstrip('/')}/messages.parque[t]"
 
 
 def parsed_with_publish_time(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,8 +43,11 @@ def landed_intake(spark: SparkSession, tables_dir: str) -> str:
 
 def reject_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantined messages with the first reason that applies, as written
-    to the quarantine partition of a new intake folder."""
-    return intake.quarantine(spark, landed_intake(spark, tables_dir))
+    to a new quarantine folder."""
+    rejected = ingest.rejected(ingest.classify_messages(messages(spark, tables_dir)))
+    path = fresh_dir(spark, "quarantine")
+    rejected.write.parquet(path)
+    return spark.read.schema(rejected.schema).parquet(path)
 
 
 def ingest_counts_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:

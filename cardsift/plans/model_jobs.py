@@ -17,9 +17,10 @@ HOLDOUT_MODULUS = 7
 
 
 def _split(spark: SparkSession, tables_dir: str):
-    examples = model.labeled_examples(read_table(spark, tables_dir, "labeled_transactions"))
+    # Split first: the class weights then come from training rows alone.
+    labeled = read_table(spark, tables_dir, "labeled_transactions")
     held = F.col("txn_id") % HOLDOUT_MODULUS == 0
-    return examples.where(~held), examples.where(held)
+    return model.labeled_examples(labeled.where(~held)), model.labeled_examples(labeled.where(held))
 
 
 def fit_and_save(spark: SparkSession, tables_dir: str) -> str:

@@ -37,18 +37,18 @@ def route_counts_by_publish_hour(spark: SparkSession, tables_dir: str) -> DataFr
     """Running hourly intake, reject, fraud and genuine counts."""
     path, checkpoint = fresh_dir(spark, "hourly-routes"), fresh_dir(spark, "hourly-routes-ckpt")
     stream = topics.read_topic_stream(spark, messages_topic(tables_dir))
-    sinks.run_to_end(counters.run_running_aggregate(counters.route_counts_by_hour(stream),
-                                           path, checkpoint, _RUN_ONCE))
-    return sinks.read_latest(spark, path, ["hour_start"])
+    running = counters.route_counts_by_hour(stream)
+    sinks.run_to_end(counters.run_running_aggregate(running, path, checkpoint, _RUN_ONCE))
+    return sinks.read_latest(spark, path, ["hour_start"], running.schema)
 
 
 def card_hourly_velocity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running per-card hourly transaction counts and amounts."""
     path, checkpoint = fresh_dir(spark, "velocity"), fresh_dir(spark, "velocity-ckpt")
     stream = topics.read_topic_stream(spark, messages_topic(tables_dir))
-    sinks.run_to_end(counters.run_running_aggregate(counters.card_hourly_velocity(stream),
-                                           path, checkpoint, _RUN_ONCE))
-    return sinks.read_latest(spark, path, ["cc_number", "hour_start"])
+    running = counters.card_hourly_velocity(stream)
+    sinks.run_to_end(counters.run_running_aggregate(running, path, checkpoint, _RUN_ONCE))
+    return sinks.read_latest(spark, path, ["cc_number", "hour_start"], running.schema)
 
 
 def publish_fraud(spark: SparkSession, tables_dir: str) -> DataFrame:

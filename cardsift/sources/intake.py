@@ -9,10 +9,16 @@ parses once, keeps its quarantine, and starts scoring from stored
 columns instead of raw JSON.
 """
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from cardsift.operators.ingest import classify_messages
-from cardsift.schemas import TRANSACTION_FIELDS
+from cardsift.schemas import TRANSACTION, TRANSACTION_FIELDS
+
+
+INTAKE = T.StructType([
+    T.StructField("message_id", T.StringType()), T.StructField("publish_time", T.TimestampType()),
+    T.StructField("payload", T.BinaryType()), T.StructField("reason", T.StringType()),
+    *[f for f in TRANSACTION.fields if f.name != "message_id"], T.StructField("outcome", T.StringType())])
 
 
 def land(messages: DataFrame, path: str) -> None:
@@ -30,12 +36,12 @@ def land(messages: DataFrame, path: str) -> None:
 def accepted(spark: SparkSession, path: str) -> DataFrame:
     """Parsed transactions of the intake: message_id, publish_time and the
     six fields."""
-    return (spark.read.parquet(path).where(F.col("outcome") == "accepted")
+    return (spark.read.schema(INTAKE).parquet(path).where(F.col("outcome") == "accepted")
             .select("message_id", "publish_time", *TRANSACTION_FIELDS))
 
 
 def quarantine(spark: SparkSession, path: str) -> DataFrame:
     """Rejected messages of the intake: message_id, payload as received and
     the first reason that applies."""
-    return (spark.read.parquet(path).where(F.col("outcome") == "rejected")
+    return (spark.read.schema(INTAKE).parquet(path).where(F.col("outcome") == "rejected")
             .select("message_id", "payload", "reason"))

@@ -35,10 +35,17 @@ def append_rows(df: DataFrame, table: str) -> None:
     df.select(*columns).write.insertInto(table)
 
 
-def has_lineage(spark: SparkSession, table: str) -> bool:
-    """True when the table carries the writer-id and batch-number columns
-    that make appends replay-safe."""
-    return all(c in spark.table(table).columns for c in LINEAGE_COLUMNS)
+class NotReplaySafeError(RuntimeError):
+    """The table lacks the columns by which a repeated write replaces itself."""
+
+
+def require_replay_safe(spark: SparkSession, table: str) -> None:
+    """Stop unless the table exists and carries the writer-id and batch-number columns."""
+    require_table(spark, table)
+    missing = [c for c in LINEAGE_COLUMNS if c not in spark.table(table).columns]
+    if missing:
+        raise NotReplaySafeError(
+            f"table {table!r} lacks the partition columns {missing}; without them a repeated batch would double its rows")
 
 
 def write_batch(df: DataFrame, table: str, writer_id: str, batch_id: int) -> None:
@@ -48,12 +55,9 @@ def write_batch(df: DataFrame, table: str, writer_id: str, batch_id: int) -> Non
     The table must be partitioned by ``stream_id`` and ``batch_id``; the
     rows replace partition (writer_id, batch_id) through a static-partition
     INSERT OVERWRITE, which leaves every other partition untouched. A table
-    without these columns gets a plain (at-least-once) append."""
+    without these columns is refused."""
     spark = df.sparkSession
-    require_table(spark, table)
-    if not has_lineage(spark, table):
-        append_rows(df, table)
-        return
+    require_replay_safe(spark, table)
     data_columns = [c for c in spark.table(table).columns if c not in LINEAGE_COLUMNS]
     view = f"batch_{uuid.uuid4().hex}"
     df.select(*data_columns).createOrReplaceTempView(view)

@@ -26,30 +26,18 @@ def route_counts_by_hour(messages: DataFrame, rules=None, scorer=None) -> DataFr
                  F.count_if(r == "genuine").alias("genuine")))
 
 
-def dedupe_stream(messages: DataFrame, retention: str = None) -> DataFrame:
-    """One row per message id across micro-batches and restarts; the seen
-    ids are state kept in the checkpoint.
+def dedupe_stream(messages: DataFrame) -> DataFrame:
+    """One row per message id across micro-batches and restarts. Every id is
+    kept in the checkpoint's state, so a first copy counts however late it is."""
+    return messages.dropDuplicates(["message_id"])
 
-    Without ``retention`` every id is remembered forever (exact). With a
-    retention such as ``"7 days"``, ids are forgotten once the stream's
-    publish times have moved that far past them, which bounds the state; a
-    copy arriving later than that is then dropped as late data if it is
-    older than the watermark, or emitted again otherwise."""
-    if retention is None:
-        return messages.dropDuplicates(["message_id"])
-    return (messages.withWatermark("publish_time", retention)
-            .dropDuplicatesWithinWatermark(["message_id"]))
 
-
-def card_hourly_velocity(messages: DataFrame, deduplicate: bool = True,
-                         retention: str = None) -> DataFrame:
+def card_hourly_velocity(messages: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Per (card text, UTC transaction hour): transactions and total amount
     of parsed messages with a readable time, one copy per message id.
 
-    ``retention`` bounds the deduplication state (see ``dedupe_stream``);
-    the hourly totals themselves keep every hour, since a late transaction
-    still counts in its own hour."""
-    source = dedupe_stream(messages, retention) if deduplicate else messages
+    The totals keep every hour, since a late transaction still counts in its own."""
+    source = dedupe_stream(messages) if deduplicate else messages
     parsed = ingest.parse_transactions(source)
     t = event_time(F.col("dateTime"))
     return (parsed.where(t.isNotNull())

@@ -20,36 +20,44 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cardsift.operators import ingest, pipeline
 from cardsift.schemas import STATUS_COLUMNS
-from cardsift.sources.tables import require_table, write_batch
+from cardsift.sources.tables import require_replay_safe, write_batch
 from cardsift.sources.topics import publish_fraud, publish_genuine, read_topic_stream
 from cardsift.streaming.sinks import stream_id_for, write_batch_folder
 
 
-def _classified(batch: DataFrame) -> DataFrame:
-    c = ingest.classify_messages(batch)
-    # Payload bytes are only needed for the quarantine; drop them otherwise
-    # before the batch is cached.
-    return c.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
+def _unscored(screened: DataFrame, classified: DataFrame) -> DataFrame:
+    """Quarantine rows of the transactions whose scoring failed."""
+    failed = screened.where(F.col("route") == "scoring_error").select("message_id")
+    payloads = classified.select("message_id", "payload").dropDuplicates(["message_id"])
+    return failed.join(payloads, "message_id").withColumn("reason", F.lit("scoring_error"))
 
 
 def screening_batch_writer(table: str = None, fraud_topic: str = None,
                            genuine_topic: str = None, rejects: str = None,
-                           writer_id: str = "", rules=None, scorer=None):
-    """The ``foreachBatch`` callback writing each configured output."""
+                           writer_id: str = "", rules=None, scorer=None, services=None):
+    """The ``foreachBatch`` callback writing each configured output.
+
+    ``services``: factories of a rule client and a model client (see
+    ``operators.clients``) to ask instead of ``rules`` and ``scorer``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        classified = _classified(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        classified = ingest.classify_messages(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        # Cached as well, so that the outputs share one scoring of each row.
+        screened = (pipeline.screen_accepted_with_services(ingest.accepted(classified), *services) if services
+                    else pipeline.screen_classified(classified, rules, scorer)).persist(StorageLevel.MEMORY_AND_DISK)
+        scored = screened.where(F.col("route") != "scoring_error")
         try:
-            screened = pipeline.screen_classified(classified, rules, scorer)
             if table:
-                write_batch(screened.select(*STATUS_COLUMNS), table, writer_id, batch_id)
+                write_batch(scored.select(*STATUS_COLUMNS), table, writer_id, batch_id)
             if rejects:
-                write_batch_folder(ingest.rejected(classified), rejects, writer_id, batch_id)
+                write_batch_folder(ingest.rejected(classified).unionByName(_unscored(screened, classified)),
+                                   rejects, writer_id, batch_id)
             if fraud_topic:
-                publish_fraud(screened, fraud_topic)
+                publish_fraud(scored, fraud_topic)
             if genuine_topic:
-                publish_genuine(screened, genuine_topic)
+                publish_genuine(scored, genuine_topic)
         finally:
+            screened.unpersist()
             classified.unpersist()
 
     return write
@@ -58,14 +66,18 @@ def screening_batch_writer(table: str = None, fraud_topic: str = None,
 def screen_stream(spark: SparkSession, topic: str, table: str, fraud_topic: str,
                   genuine_topic: str, rejects: str, checkpoint: str,
                   rules=None, scorer=None, trigger: dict = None,
-                  max_files_per_trigger: int = None):
+                  max_files_per_trigger: int = None, services=None):
     """Start continuous screening; returns the StreamingQuery.
 
+    ``services=(make_rule_client, make_model_client)`` screens with outside
+    services; a transaction whose model call fails goes to ``rejects`` with
+    the reason ``scoring_error``, and nowhere else.
+
     ``trigger`` takes ``DataStreamWriter.trigger`` keywords, e.g.
     ``{"availableNow": True}`` or ``{"processingTime": "1 minute"}``."""
-    require_table(spark, table)
+    require_replay_safe(spark, table)
     writer = screening_batch_writer(table, fraud_topic, genuine_topic, rejects,
-                                    stream_id_for(checkpoint), rules, scorer)
+                                    stream_id_for(checkpoint), rules, scorer, services)
     source = read_topic_stream(spark, topic, max_files_per_trigger)
     return (source.writeStream.foreachBatch(writer)
             .option("checkpointLocation", checkpoint)
@@ -77,7 +89,7 @@ def append_status_stream(spark: SparkSession, topic: str, table: str, checkpoint
                          rules=None, scorer=None, trigger: dict = None,
                          max_files_per_trigger: int = None):
     """Continuously append every screened row to an existing status table."""
-    require_table(spark, table)
+    require_replay_safe(spark, table)
     writer = screening_batch_writer(table=table, writer_id=stream_id_for(checkpoint),
                                     rules=rules, scorer=scorer)
     source = read_topic_stream(spark, topic, max_files_per_trigger)
@@ -87,14 +99,15 @@ def append_status_stream(spark: SparkSession, topic: str, table: str, checkpoint
             .start())
 
 
-def utc_instant(value):
-    """A TIMESTAMP literal for a datetime or ISO-8601 text; naive values
-    are read as UTC, whatever the session time zone."""
+def utc_micros(value) -> int | None:
+    """Epoch microseconds of a datetime or ISO-8601 text; naive values are
+    read as UTC, whatever the session time zone. None stays None."""
+    if value is None:
+        return None
     when = datetime.fromisoformat(value) if isinstance(value, str) else value
     if when.tzinfo is None:
         when = when.replace(tzinfo=timezone.utc)
-    micros = round(when.timestamp() * 1_000_000)
-    return F.timestamp_micros(F.lit(micros))
+    return round(when.timestamp() * 1_000_000)
 
 
 def backfill(messages: DataFrame, table: str, start=None, end=None,
@@ -104,13 +117,13 @@ def backfill(messages: DataFrame, table: str, start=None, end=None,
 
     The write is keyed by the range, so running the same range again
     replaces its rows instead of doubling them. Returns the writer id."""
-    require_table(messages.sparkSession, table)
-    selected = messages
-    if start is not None:
-        selected = selected.where(F.col("publish_time") >= utc_instant(start))
-    if end is not None:
-        selected = selected.where(F.col("publish_time") < utc_instant(end))
-    writer_id = stream_id_for(f"backfill:{start}:{end}")
+    require_replay_safe(messages.sparkSession, table)
+    selected, low, high = messages, utc_micros(start), utc_micros(end)
+    if low is not None:
+        selected = selected.where(F.col("publish_time") >= F.timestamp_micros(F.lit(low)))
+    if high is not None:
+        selected = selected.where(F.col("publish_time") < F.timestamp_micros(F.lit(high)))
+    writer_id = stream_id_for(f"backfill:{low}:{high}")
     screened = pipeline.screen_batch(selected, rules, scorer)
     write_batch(screened.select(*STATUS_COLUMNS), table, writer_id, 0)
     return writer_id

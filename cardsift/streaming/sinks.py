@@ -7,7 +7,7 @@ a replay replaces the batch's own files and nothing else.
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 
 def run_to_end(query) -> None:
@@ -32,10 +32,13 @@ def write_batch_folder(df: DataFrame, path: str, writer_id: str, batch_id: int)
      .partitionBy("stream_id", "batch_id").parquet(path))
 
 
-def read_latest(spark: SparkSession, path: str, keys: list) -> DataFrame:
+def read_latest(spark: SparkSession, path: str, keys: list, rows: T.StructType) -> DataFrame:
     """Current value of each key from a folder of per-batch updates: the row
-    of its highest batch id. One aggregate keyed by ``keys``."""
-    updates = spark.read.parquet(path)
+    of its highest batch id. One aggregate keyed by ``keys``. ``rows`` is the
+    updates' schema, so a stream without rows gives an empty table."""
+    schema = T.StructType(rows.fields + [T.StructField("stream_id", T.StringType()),
+                                         T.StructField("batch_id", T.LongType())])
+    updates = spark.read.schema(schema).parquet(path)
     values = [c for c in updates.columns if c not in keys + ["stream_id", "batch_id"]]
     latest = F.max_by(F.struct(*values), F.col("batch_id"))
     return updates.groupBy(*keys).agg(latest.alias("_v")).select(*keys, "_v.*")

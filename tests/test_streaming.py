@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from cardsift.operators import ingest, pipeline
 from cardsift.schemas import STATUS_COLUMNS
 from cardsift.sources import topics
-from cardsift.sources.tables import MissingTableError
+from cardsift.sources.tables import MissingTableError, NotReplaySafeError
 from cardsift.streaming import counters, screening, sinks
 from cardsift.streaming import topics as stream_topics
 
@@ -132,7 +132,7 @@ def test_running_counts_equal_batch_and_survive_restart(spark, topic_parts, scra
             stream = topics.read_topic_stream(spark, topic, 1)
             counters.run_running_aggregate(build(stream), path, ckpt,
                                            {"availableNow": True}).awaitTermination()
-        got = sinks.read_latest(spark, path, keys)
+        got = sinks.read_latest(spark, path, keys, build(stream).schema)
         want = build(messages) if name == "routes" else counters.card_hourly_velocity(
             messages.dropDuplicates(["message_id"]), deduplicate=False)
         # Sums may differ in the last bits with summation order.
@@ -155,19 +155,63 @@ def test_stream_dedupe_drops_copies_across_batches(spark, topic_parts, scratch_d
     assert got.select("message_id").distinct().count() == got.count()
 
 
-def test_stream_dedupe_with_retention_bounds_state_and_keeps_one_copy(spark, topic_parts, scratch_dir):
-    base, messages = topic_parts
-    topic = f"{scratch_dir}/topic"
-    messages.write.parquet(topic)
-    messages.write.mode("append").parquet(topic)
-    sink, ckpt = f"{scratch_dir}/dedupe", f"{scratch_dir}/dedupe-ckpt"
-    q = (counters.dedupe_stream(topics.read_topic_stream(spark, topic, 1), retention="30 days")
+def test_first_copy_that_arrives_very_late_is_still_delivered(spark, scratch_dir):
+    topic, sink, ckpt = (f"{scratch_dir}/{x}" for x in ("topic", "dedupe", "dedupe-ckpt"))
+    for day, ids in (("2025-03-20", ["a", "b"]), ("2025-03-21", ["a", "c"]), ("2025-01-01", ["late"])):
+        spark.createDataFrame([(i, bytearray(b"x")) for i in ids], "message_id string, payload binary").select(
+            "message_id", F.lit(day).cast("timestamp").alias("publish_time"), "payload").coalesce(1).write.mode("append").parquet(topic)
+    q = (counters.dedupe_stream(topics.read_topic_stream(spark, topic, 1))
          .writeStream.format("parquet").option("path", sink).option("checkpointLocation", ckpt)
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    got = spark.read.parquet(sink)
-    assert got.select("message_id").distinct().count() == got.count()
-    assert got.count() == messages.select("message_id").distinct().count()
+    assert sorted(r.message_id for r in spark.read.parquet(sink).collect()) == ["a", "b", "c", "late"]
+
+
+def test_tables_without_batch_columns_are_refused_by_streams_and_backfills(spark, topic_parts, scratch_dir):
+    base, messages = topic_parts
+    spark.sql("CREATE TABLE plain_status (amount DOUBLE, category STRING, longitude DOUBLE, latitude DOUBLE, cc_number STRING, "
+              f"trans_date_and_time STRING, ml_fraud_status INT, rule_fraud_status INT) USING parquet LOCATION '{scratch_dir}/plain'")
+    with pytest.raises(NotReplaySafeError, match="stream_id.*batch_id"):
+        screening.backfill(messages, "plain_status")
+    with pytest.raises(NotReplaySafeError):
+        screening.append_status_stream(spark, f"{base}/*", "plain_status", f"{scratch_dir}/ckpt")
+
+
+def test_two_spellings_of_a_range_leave_one_copy(spark, topic_parts, scratch_dir):
+    _, messages = topic_parts
+    table = _status_table(spark, scratch_dir, "backfill_spellings")
+    screening.backfill(messages, table, "2025-03-05", "2025-03-10")
+    once = spark.table(table).count()
+    screening.backfill(messages, table, "2025-03-05T00:00:00", "2025-03-10T00:00:00+00:00")
+    assert spark.table(table).count() == once > 0
+
+
+def test_services_are_asked_once_for_each_row_and_failures_are_quarantined(spark, scratch_dir):
+    # Messages and replies made up for the test.
+    calls = spark.sparkContext.accumulator(0)
+    body = '{"amount": %d, "dateTime": "2025-03-01 10:00:00", "cardNo": "4000000000000001", "latitude": 2.0, "longitude": 1.0, "category": "x"}'
+    rows = [(f"m{i}", bytearray((body % i).encode())) for i in range(1, 9)] + [("bad", bytearray(b"{"))]
+    spark.createDataFrame(rows, "message_id string, payload binary").selectExpr(
+        "message_id", "timestamp'2025-03-01' as publish_time", "payload").write.parquet(f"{scratch_dir}/topic")
+
+    def model_client():
+        def call(inputs):
+            calls.add(1)
+            if inputs["amount"] == 3:
+                raise TimeoutError("no answer")
+            return [("1", 0.9 if inputs["amount"] > 6 else 0.1), ("0", 0.5)]
+        return call
+
+    table = _status_table(spark, scratch_dir, "services_status")
+    out = {k: f"{scratch_dir}/{k}" for k in ("fraud", "genuine", "rejects", "ckpt")}
+    screening.screen_stream(spark, f"{scratch_dir}/topic", table, out["fraud"], out["genuine"], out["rejects"], out["ckpt"],
+                            trigger={"availableNow": True}, services=(lambda: lambda body: "true", model_client)).awaitTermination()
+    assert calls.value == 8
+    assert sorted(r.amount for r in spark.table(table).collect()) == [1, 2, 4, 5, 6, 7, 8]
+    ids = {k: sorted(r.message_id for r in spark.read.parquet(out[k]).collect()) for k in ("fraud", "genuine")}
+    assert ids == {"fraud": ["m7", "m8"], "genuine": ["m1", "m2", "m4", "m5", "m6"]}
+    rejects = {r.message_id: (r.reason, bytes(r.payload)) for r in spark.read.parquet(out["rejects"]).collect()}
+    assert rejects == {"bad": ("malformed_json", b"{"), "m3": ("scoring_error", (body % 3).encode())}
 
 
 def test_backfill_range_is_read_in_utc_whatever_the_session_zone(spark, odd, scratch_dir):
