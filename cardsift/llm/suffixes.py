@@ -137,7 +137,7 @@ def _surroundings(docs: DataFrame, places: DataFrame) -> DataFrame:
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """(doc_id, spans, first_docs): for each document with repeats, their first and last word numbers and where they match."""
-    hits = neighbours(suffixes(docs))
+    hits = neighbours(saved(suffixes(docs), "suffixes"))  # written first, as sorting by ranges reads them twice
     row = Window.partitionBy("doc_id").orderBy("place")
     shift = F.col("first_place") - F.col("place")
     # Matches in a row with the same shift are one; only its two ends are extended.
