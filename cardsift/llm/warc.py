@@ -21,7 +21,7 @@ from urllib.parse import urlsplit
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cardsift.llm.common import left_join_hot
+from cardsift.llm.common import left_join_hot, saved
 
 #: Payloads under this size are stored each time; a reference would save little.
 REVISIT_BYTES = 1000
@@ -166,5 +166,5 @@ def capture_index(spark: SparkSession, path: str) -> DataFrame:
         return table.astype({"page_id": "Int64", "refers_to": "Int64"})
 
     archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path)
-    runs = archives.select("path", "content").mapInPandas(run, INDEX)
+    runs = saved(archives.select("path", "content").mapInPandas(run, INDEX), "runs")  # sorting by ranges reads them twice
     return runs.repartitionByRange("url_key", "captured_at", "page_id").mapInPandas(merge, INDEX)
