@@ -54,7 +54,7 @@ def test_screen_with_services_keeps_failed_calls(spark):
            for r in out.collect()}
     assert got == {10.0: (1, 0, False, "genuine"), 20.0: (1, 0, False, "genuine"),
                    30.0: (0, 0, False, "fraud"), 40.0: (0, 1, False, "fraud"),
-                   50.0: (0, 0, False, "fraud"), 60.0: (1, None, True, None)}
+                   50.0: (0, 0, False, "fraud"), 60.0: (1, None, True, "scoring_error")}
     sticky = pipeline.screen_with_services(_messages(spark), make_rule_client,
                                            make_model_client, mode="sticky")
     assert {r.amount: r.ml_fraud_status for r in sticky.collect()}[50.0] == 1
