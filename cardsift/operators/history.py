@@ -9,9 +9,13 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from cardsift.functions.text import category_key
 from cardsift.functions.time import event_time, utc_day, utc_hour
-from cardsift.operators.outputs import is_fraud, is_genuine
+from cardsift.operators.outputs import is_fraud, is_genuine, route
+from cardsift.operators.rules import example_rules
 from cardsift.schemas import STATUS_COLUMNS
 
+# Epoch milliseconds: exactly 13 ASCII digits.
+EPOCH_MILLIS = r"^[0-9]{13}\z"
+
 
 def _verdict_counts():
     return [F.count(F.lit(1)).alias("rows"),
@@ -67,6 +71,20 @@ def fraud_rate_by_hour_of_day(status: DataFrame) -> DataFrame:
             .withColumn("fraud_rate", F.col("fraud") / F.col("rows")))
 
 
+def curated(status: DataFrame) -> DataFrame:
+    """Every stored verdict with typed time and day, cleaned category and
+    usable coordinates (else both null), and its route."""
+    text = F.col("trans_date_and_time")
+    time = F.when(text.rlike(EPOCH_MILLIS), F.timestamp_millis(text.try_cast("bigint"))).otherwise(event_time(text))
+    on_earth = example_rules()["coordinates"]
+    return status.select(
+        time.alias("transaction_time"), utc_day(time).alias("transaction_day"), "cc_number", "amount",
+        category_key(F.col("category")).alias("category"),
+        F.when(on_earth, F.col("latitude")).alias("latitude"),
+        F.when(on_earth, F.col("longitude")).alias("longitude"),
+        "ml_fraud_status", "rule_fraud_status", route().alias("route"))
+
+
 def cards_unseen(parsed_with_time: DataFrame, status: DataFrame) -> DataFrame:
     """Cards on the topic with no stored verdict; both sides are reduced to
     one row per card before the anti join, so a hot card adds no skew."""

@@ -64,15 +64,19 @@ def training_pipeline() -> Pipeline:
 
 def labeled_examples(labeled: DataFrame) -> DataFrame:
     """Distinct labeled rows with model inputs, label and class weight."""
-    rows = labeled.dropDuplicates()
-    prepared = features(rows, "trans_date_trans_time", "category", "amt")
-    share = rows.select(F.avg(F.col("is_fraud").cast("double"))).scalar()
+    prepared = features(labeled.dropDuplicates(), "trans_date_trans_time", "category", "amt")
+    return weighted(prepared, "is_fraud")
+
+
+def weighted(prepared: DataFrame, flag: str) -> DataFrame:
+    """Rows of ``features`` with the 0/1 column ``flag`` as label, and class weights."""
+    share = prepared.select(F.avg(F.col(flag).cast("double"))).scalar()
     # Inverse class shares; equal weights when one class is absent.
     balanced = (share > 0) & (share < 1)
     weight = (F.when(~balanced, F.lit(1.0))
-              .when(F.col("is_fraud") == 1, 0.5 / share)
+              .when(F.col(flag) == 1, 0.5 / share)
               .otherwise(0.5 / (1 - share)))
-    return prepared.withColumn("label", F.col("is_fraud").cast("double")).withColumn("weight", weight)
+    return prepared.withColumn("label", F.col(flag).cast("double")).withColumn("weight", weight)
 
 
 def fit(examples: DataFrame) -> PipelineModel:

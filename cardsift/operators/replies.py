@@ -85,6 +85,27 @@ def latest_model_verdicts(model_replies: DataFrame, mode: str = "sticky") -> Dat
             .select("message_id", F.col("_l.ml_fraud_status").cast("int").alias("ml_fraud_status")))
 
 
+def answer_from_records(transactions: DataFrame, rule_replies: DataFrame,
+                        model_replies: DataFrame, mode: str = "sticky") -> DataFrame:
+    """Screen transactions with recorded replies in place of the services.
+
+    A missing rule reply means invalid. When the latest model reply holds no
+    predictions, or none exists, the call failed: the model verdict is null
+    and the route ``scoring_error``. Repeated transactions are kept."""
+    flag = fold_predictions(F.col("predictions"), mode)["flag"].cast("int")
+    # A null flag is the smallest, so among tied replies it counts only alone.
+    model = (model_replies.groupBy("message_id")
+             .agg(F.max(F.struct("predicted_at", flag.alias("flag")))["flag"].alias("ml_fraud_status")))
+    joined = (transactions.join(latest_rule_verdicts(rule_replies), "message_id", "left")
+              .join(model, "message_id", "left"))
+    status = joined.select(
+        "message_id", "amount", "category", "longitude", "latitude",
+        F.col("cardNo").alias("cc_number"), F.col("dateTime").alias("trans_date_and_time"),
+        "ml_fraud_status", F.coalesce("rule_fraud_status", F.lit(0)).alias("rule_fraud_status"))
+    return status.withColumn("route", F.when(F.col("ml_fraud_status").isNull(), F.lit("scoring_error"))
+                             .otherwise(route()))
+
+
 def distinct_transactions(parsed: DataFrame) -> DataFrame:
     """One parsed row per message id (copies of an id are identical)."""
     return parsed.dropDuplicates(["message_id"])

@@ -34,7 +34,8 @@ def example_scorer(status: DataFrame) -> DataFrame:
     z = example_logit(F.col("amount"), F.col("category"), F.col("trans_date_and_time"))
     return (status.withColumn("_z", z)
             .withColumn("score", 1.0 / (1.0 + F.exp(-F.col("_z"))))
-            .withColumn("ml_fraud_status", F.when(F.col("_z") > 0, 1).otherwise(0).cast("int"))
+            # NaN compares as the greatest number, but is no sign of fraud.
+            .withColumn("ml_fraud_status", F.when((F.col("_z") > 0) & ~F.isnan("_z"), 1).otherwise(0).cast("int"))
             .drop("_z"))
 
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsift.operators import history
 from cardsift.plans.ingest_jobs import parsed_with_publish_time
-from cardsift.sources.tables import read_table
+from cardsift.sources.tables import read_table, replace_table
+from cardsift.sources.workspace import fresh_dir
 
 # The card looked up when no card number is given.
 DEFAULT_LOOKUP_CARD = "4871039266251180"
@@ -50,6 +51,12 @@ def fraud_rate_by_hour_of_day(spark: SparkSession, tables_dir: str) -> DataFrame
     return history.fraud_rate_by_hour_of_day(_status(spark, tables_dir))
 
 
+def curate_status_table(spark: SparkSession, tables_dir: str, name: str = "curated_status") -> DataFrame:
+    """The status table cleaned and typed, stored by transaction day under ``name``."""
+    replace_table(history.curated(_status(spark, tables_dir)), name, fresh_dir(spark, "curated"), "transaction_day")
+    return spark.table(name)
+
+
 def cards_unseen_in_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cards on the topic without any stored verdict."""
     return history.cards_unseen(parsed_with_publish_time(spark, tables_dir),
@@ -128,3 +135,18 @@ SELECT CAST(hour(ts) AS INTEGER) AS hour, count(*) AS rows,
        (count(*) FILTER (WHERE {FRAUD_SQL}))::DOUBLE / count(*) AS fraud_rate
 FROM t WHERE ts IS NOT NULL GROUP BY 1
 """
+
+_TIME_SQL = EVENT_TIME_SQL.format(t="trans_date_and_time")
+CURATE_STATUS_TABLE_SQL = f"""
+WITH k AS (
+  SELECT *, CASE WHEN regexp_full_match(trans_date_and_time, '[0-9]{{13}}')
+                 THEN make_timestamp(CAST(trans_date_and_time AS BIGINT) * 1000) ELSE {_TIME_SQL} END AS t,
+         abs(latitude) <= 90 AND abs(longitude) <= 180 AS on_earth
+  FROM status_history)
+SELECT t AS transaction_time, CAST(t AS DATE) AS transaction_day, cc_number, amount,
+       nullif(lower(regexp_replace(category, '^[{UNICODE_SPACE_SQL}]+|[{UNICODE_SPACE_SQL}]+$', '', 'g')), '') AS category,
+       CASE WHEN on_earth THEN latitude END AS latitude, CASE WHEN on_earth THEN longitude END AS longitude,
+       ml_fraud_status, rule_fraud_status,
+       CASE WHEN {FRAUD_SQL} THEN 'fraud' WHEN {GENUINE_SQL} THEN 'genuine' END AS route
+FROM k
+"""

@@ -8,10 +8,11 @@ before use, so every prediction comes from the persisted model.
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cardsift.operators import model, pipeline
-from cardsift.plans.ingest_jobs import messages, parse_transactions
+from cardsift.operators import model, pipeline, replies
+from cardsift.plans.ingest_jobs import messages, parse_transactions, parsed_with_publish_time
 from cardsift.sources.tables import read_table
 from cardsift.sources.workspace import fresh_dir
+from cardsift.streaming.screening import utc_micros
 
 HOLDOUT_MODULUS = 7
 
@@ -55,6 +56,25 @@ def score_with_trained_model(spark: SparkSession, tables_dir: str) -> DataFrame:
                                     scorer=model.model_scorer(trained))
 
 
+def train_hosted_model_stand_in(spark: SparkSession, tables_dir: str,
+                                train_until: str = "2025-03-22T00:00:00Z") -> DataFrame:
+    """Learn the hosted model's recorded verdicts from the model inputs, on
+    messages published before ``train_until``, and predict the later ones.
+    The saved model scores like any other (``model.model_scorer``)."""
+    verdicts = replies.latest_model_verdicts(read_table(spark, tables_dir, "model_replies"), "argmax")
+    parsed = replies.distinct_transactions(parsed_with_publish_time(spark, tables_dir))
+    answered = parsed.join(verdicts.withColumnRenamed("ml_fraud_status", "hosted_flag"), "message_id")
+    # Written once, so that training and prediction share one parse.
+    path = fresh_dir(spark, "answered")
+    answered.write.parquet(path)
+    prepared = model.features(spark.read.schema(answered.schema).parquet(path), "dateTime", "category", "amount")
+    early = F.col("publish_time") < F.timestamp_micros(F.lit(utc_micros(train_until)))
+    saved = fresh_dir(spark, "stand-in-model")
+    model.fit(model.weighted(prepared.where(early), "hosted_flag")).save(saved)
+    return model.predict(PipelineModel.load(saved), prepared.where(~early)).select(
+        "message_id", "hosted_flag", "probability", "prediction")
+
+
 def category_mix_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training versus live category shares with the PSI term."""
     train = read_table(spark, tables_dir, "labeled_transactions").dropDuplicates()

@@ -39,6 +39,10 @@ STATUS = T.StructType([
     T.StructField("rule_fraud_status", T.IntegerType()),
 ])
 
+# A screened message: its id, the status columns and the route it took.
+VERDICT = T.StructType([T.StructField("message_id", T.StringType()), *STATUS.fields,
+                        T.StructField("route", T.StringType())])
+
 # The six model inputs in the model's order.
 MODEL_INPUTS = ["trans_date_and_time", "cc_number", "category", "amount", "latitude", "longitude"]
 

@@ -35,6 +35,21 @@ def append_rows(df: DataFrame, table: str) -> None:
     df.select(*columns).write.insertInto(table)
 
 
+def replace_table(df: DataFrame, name: str, folder: str, partition_by: str) -> None:
+    """Make ``name`` show exactly the rows of ``df``, stored by partition.
+
+    Every call writes a new version below ``folder`` and then points the view
+    ``name`` at it, so readers see the old rows or the new ones, never a mix,
+    and a failed run changes nothing. Earlier versions stay until their owner
+    deletes them. An existing table called ``name`` is refused."""
+    version = f"{name}_{uuid.uuid4().hex}"
+    # Rows of a partition meet in few tasks; large partitions are split again.
+    (df.hint("rebalance", partition_by).write.partitionBy(partition_by)
+     .option("path", f"{folder.rstrip('/')}/{version}").saveAsTable(version))
+    columns = ", ".join(f"`{c}`" for c in df.columns)
+    df.sparkSession.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM {version}")
+
+
 class NotReplaySafeError(RuntimeError):
     """The table lacks the columns by which a repeated write replaces itself."""
 

@@ -1,8 +1,9 @@
 """Jobs whose result SQL can state, compared with DuckDB on sample tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from cardsift.plans import history_jobs as H, ingest_jobs as I, reply_jobs as R
+from cardsift.plans import history_jobs as H, ingest_jobs as I, labeled_jobs as L, reply_jobs as R
 from tests.oracle import assert_same
 
 CASES = [
@@ -16,6 +17,8 @@ CASES = [
     (H.card_history_lookup, H.CARD_HISTORY_LOOKUP_SQL),
     (H.history_repeated_rows, H.HISTORY_REPEATED_ROWS_SQL),
     (H.fraud_rate_by_hour_of_day, H.FRAUD_RATE_BY_HOUR_OF_DAY_SQL),
+    (H.curate_status_table, H.CURATE_STATUS_TABLE_SQL),
+    (L.card_compromise_points, L.CARD_COMPROMISE_POINTS_SQL),
     (R.apply_external_rules, R.APPLY_EXTERNAL_RULES_SQL),
     (R.score_external_model, R.SCORE_EXTERNAL_MODEL_SQL),
     (R.select_label_argmax, R.SELECT_LABEL_ARGMAX_SQL),
@@ -37,3 +40,11 @@ def test_job_matches_reference_sql(spark, request, which, job, sql):
 def test_rule_service_health(spark, request, which):
     tables = request.getfixturevalue(which)
     assert_same(R.rule_service_health(spark, tables), tables, R.RULE_SERVICE_HEALTH_SQL)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_backtest_screening(spark, request, which):
+    tables = request.getfixturevalue(which)
+    # Sums of doubles depend on their order in the last digits.
+    found = L.backtest_screening(spark, tables).withColumn("total_amount", F.round("total_amount", 4))
+    assert_same(found, tables, f"SELECT * REPLACE (round(total_amount, 4) AS total_amount) FROM ({L.BACKTEST_SCREENING_SQL})")
