@@ -27,6 +27,8 @@ SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 #: Words, and parts of words, whose segmentations a worker remembers; beyond it the memory starts anew.
 REMEMBERED = 250_000
+#: Ids that a worker gathers before it hands them on; they take several times the room of the texts.
+HELD_BYTES = 8_000_000
 
 
 class Pieces:
@@ -179,7 +181,15 @@ def segmented(docs: DataFrame, model_file: str, n: int = 4) -> DataFrame:
     def best(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         pieces = pieces_of(model_file)
         for batch in batches:
-            yield pd.Series([[{"score": s, "ids": ids} for s, ids in pieces.segment(text or "", n)] for text in batch], dtype=object)
+            done, size = [], 0
+            for text in batch:
+                found = pieces.segment(text or "", n)
+                done.append([{"score": score, "ids": ids} for score, ids in found])
+                size += sum(len(ids) for _, ids in found)
+                if size > HELD_BYTES:
+                    yield pd.Series(done, dtype=object)
+                    done, size = [], 0
+            yield pd.Series(done, dtype=object)
     return docs.withColumn("segmentations", best("text"))
 
 
