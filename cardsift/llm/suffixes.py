@@ -8,7 +8,8 @@ with its neighbour; matches are then extended to the left and right word by word
 
 The first copy of a passage stays. Every repeat of LEAST or more words is found;
 one of MATCH words or more may be. Defined cases: null and empty texts, and rows
-without an id, have no repeats; ids are taken to be unique, and of rows that
+without an id, have no repeats; rows with the same id and text are one document,
+and each gets its result; otherwise ids are taken to be unique, and of rows that
 share one each gets the spans found for any; other columns pass through.
 """
 
@@ -103,6 +104,9 @@ def neighbours(found: DataFrame) -> DataFrame:
         last = None
         for batch in batches:
             rows = batch if last is None else pd.concat([last, batch], ignore_index=True)
+            # Repeated rows give equal suffixes, which lie side by side: only the first of them is compared.
+            changed = np.any([rows[c].to_numpy()[1:] != rows[c].to_numpy()[:-1] for c in fields], axis=0)
+            rows = rows.iloc[np.append(0, np.flatnonzero(changed) + 1)]
             same = rows["gram"].to_numpy()[1:] == rows["gram"].to_numpy()[:-1]
             at = np.flatnonzero(same) + 1
             hits = rows.iloc[at].assign(first_doc=rows["doc_id"].to_numpy()[at - 1], first_place=rows["place"].to_numpy()[at - 1], end=0)
@@ -115,7 +119,7 @@ def neighbours(found: DataFrame) -> DataFrame:
 
     compared = saved(found.repartitionByRange(*fields).sortWithinPartitions(*fields).mapInPandas(
         compare, "gram long, doc_id long, place int, first_doc long, first_place int, end int"), "suffixes")
-    order = Window.orderBy(*fields, F.desc("end"))  # two rows for each range
+    order = Window.orderBy(*fields, "end")  # two rows for each range
     ends = compared.where("end > 0").select(*fields, "end", F.lag(F.struct(*fields)).over(order).alias("last"))
     joined = ends.where("end = 1 and last.gram = gram and (last.doc_id, last.place) != (doc_id, place)").select(
         "doc_id", "place", F.col("last.doc_id").alias("first_doc"), F.col("last.place").alias("first_place"))

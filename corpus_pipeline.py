@@ -22,9 +22,13 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables: str) -> DataFr
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates."""
-    later = saved(simhash.near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct(), "duplicates")
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    """Keep the first document of each group of near-duplicates, and one of several rows with the same id and text."""
+    found = simhash.near_duplicates(docs).where("doc_id is not null").groupBy("doc_id").agg(
+        F.max(F.col("doc_id") != F.col("component_id")).alias("later"), F.count("*").alias("n"))
+    found = saved(found.where("later or n > 1"), "duplicates")
+    single = docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    several = docs.join(found.where("not later"), "doc_id", "left_semi").select(docs.columns)
+    return single.union(several.dropDuplicates(["doc_id", "text"]))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from cardsift.llm import sentence_spans, simhash, suffixes, vector_graph
 from cardsift.llm.common import components
 
@@ -76,6 +77,26 @@ def test_repeated_passages_are_cut_from_later_documents(spark):
     assert suffixes.without_repeats(table(spark, texts).limit(0)).count() == 0
 
 
+def test_repeated_rows_keep_their_text(spark):
+    text, other = " ".join(words(120)), " ".join(words(120))
+    rows = table(spark, [(1, text), (1, text), (1, text), (2, "new " + text), (3, other), (None, other), (None, other)])
+    got = sorted((r.doc_id or 0, r.text) for r in suffixes.without_repeats(rows).collect())
+    assert got == [(0, other), (0, other), (1, text), (1, text), (1, text), (2, "new "), (3, other)]
+    once = corpus_pipeline.drop_near_duplicates(spark, table(spark, [(1, text), (1, text), (3, other), (None, other), (None, other), (4, other)]), "")
+    assert sorted((r.doc_id or 0, r.text) for r in once.collect()) == [(0, other), (0, other), (1, text), (3, other)]
+    assert sorted((r.doc_id or 0, r.text) for r in corpus_pipeline.cut_repeated_passages(spark, once, "").collect()) == [
+        (0, other), (0, other), (1, text), (3, other)]
+
+
+def test_a_match_is_found_across_ranges_of_one_suffix(spark):
+    found = spark.createDataFrame([(7, i, 0) for i in range(1, 7)] * 2, "gram long, doc_id long, place int")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert sorted(r.doc_id for r in suffixes.neighbours(found).collect()) == [2, 3, 4, 5, 6]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_repeated_sentences_are_cut_from_later_documents(spark):
     run = " ".join(f"{' '.join(words(6)).capitalize()}." for _ in range(4))
     texts = [(1, f"First here. {run}"), (2, f"Other start here. {run} And an end."), (3, "A. B. C. D."), (4, "A. B. C. D."), (5, None), (6, "")]
