@@ -3,7 +3,9 @@
 For each language and source, the minimum covariance determinant (MCD) method
 estimates what ordinary texts look like: mean and covariance of the half of
 the rows that lies closest together. A text whose transformed statistics lie
-too far away in Mahalanobis distance is rejected.
+too far away in Mahalanobis distance is rejected. Where a language and source
+have too few texts for an estimate, that of the whole language counts, and
+failing that the one over all texts.
 
 Defined cases: a null text has no words and fails the fixed limits; null
 languages and sources form groups of their own; repeated rows each count; all
@@ -23,7 +25,7 @@ SPACE = "[ \\t-\\r]+"
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-#: Groups with fewer texts past the fixed limits give no estimate; their texts are kept.
+#: Groups with fewer texts past the fixed limits give no estimate; only if all texts together are fewer, they are kept untested.
 MIN_GROUP = 50
 #: Least spread taken for each feature, so that a group of very even texts doesn't reject slight differences.
 FEATURES = {"f_word_length": 0.08, "f_symbols": 0.05, "f_marks": 0.05, "f_repeats": 0.2, "f_lines": 0.25}
@@ -142,13 +144,19 @@ def judged(docs: DataFrame) -> DataFrame:
     rated = saved(rated.withColumn("base_failed", F.expr(
         f"n_words < {MIN_WORDS} or 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")).withColumns(_features())
         .withColumns({"_lang": F.coalesce(F.concat(F.lit("="), "lang"), F.lit("")),
-                      "_source": F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))}), "statistics")
-    groups, names = ["_lang", "_source"], list(FEATURES)
-    usual = ordinary_texts(rated.where("not base_failed"), groups, FEATURES)
+                      "_source": F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")),
+                      "_all": F.lit("")}), "statistics")
+    names = list(FEATURES)
+    tested, estimates = rated.where("not base_failed"), []
+    for groups in (["_lang", "_source"], ["_lang"], ["_all"]):
+        usual = ordinary_texts(tested, groups, FEATURES)
+        estimates.append(f"_by{''.join(groups)}")
+        rated = rated.join(usual.select(*groups, F.struct(*[c for c in usual.columns if c not in groups]).alias(estimates[-1])), groups, "left")
+    rated = rated.withColumn("_usual", F.coalesce(*estimates)).select("*", "_usual.*")
     # The distances are scaled so that their median is that of normally distributed rows, but never up.
     limit = _chi_square(KEEP_SHARE, len(names))
     scale = F.greatest(F.col("half") / _chi_square(0.5, len(names)), F.lit(1.0))
     outlier = F.coalesce(_distance(names) > limit * scale, F.lit(False))
-    return rated.join(usual, groups, "left").withColumn("kept", ~F.col("base_failed") & ~outlier).select(
+    return rated.withColumn("kept", ~F.col("base_failed") & ~outlier).select(
         "doc_id", "lang", "source", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         *names, "base_failed", "kept")
