@@ -1,12 +1,15 @@
 """Passages repeated across documents, found as runs of consecutive sentences.
 
-Every run of SPAN sentences is hashed and all runs are compared at once. The
+Every run of SPAN sentences is hashed and all runs are compared at once. A run
+of few characters is lengthened, once by the sentences after it and once by those
+before it, until it has MIN_CHARS; so each sentence of a copy lies in some run. The
 first occurrence of a run, by document and place, stays; sentences that lie in
 any later occurrence are repeats.
 
 Defined cases: null and empty texts have no sentences; rows without an id are
 left out; of rows with the same id and text only one takes part; other columns
-are ignored. A text of fewer than SPAN sentences has no run.
+are ignored. A text of fewer than SPAN sentences is one run. A text of fewer than
+MIN_CHARS characters has no run.
 """
 
 from __future__ import annotations
@@ -27,14 +30,28 @@ def sentences(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(SENTENCE), F.lit(0))
 
 
+def _lengthened(part: str) -> str:
+    """How many sentences from the beginning of ``part`` make a run of MIN_CHARS, or 0 if all are too few."""
+    return f"""aggregate({part}, struct(0 as n, 0 as chars),
+        (a, y) -> if(a.n >= {SPAN} and a.chars >= {MIN_CHARS}, a, struct(a.n + 1 as n, a.chars + length(y) as chars)),
+        a -> if(a.chars >= {MIN_CHARS}, a.n, 0))"""
+
+
 def _runs(docs: DataFrame) -> DataFrame:
-    """(doc_id, place, run) for each run of sentences: its first sentence's number and its hash."""
+    """(doc_id, place, size, run) for each run of sentences: its first sentence's number, how many it has, and its hash."""
     cut = docs.where("doc_id is not null").select("doc_id", F.transform(sentences(F.col("text")), lambda x: F.trim(x)).alias("s"))
-    return cut.select("doc_id", F.posexplode(F.expr(f"""
-        transform(slice(s, 1, greatest(size(s) - {SPAN - 1}, 0)), (x, i) -> case
+    most = MIN_CHARS + 1  # sentences have a character at least, but for a first one of spaces
+    after = _lengthened(f"slice(s, i + 1, {most})")
+    before = _lengthened(f"reverse(slice(s, greatest(i + {SPAN + 1 - most}, 1), least(i + {SPAN}, {most})))")
+    return cut.select("doc_id", F.explode(F.expr(f"""
+        case when size(s) < {SPAN} then array(struct(0 as place, size(s) as size,
+            if(length(array_join(s, '')) >= {MIN_CHARS}, xxhash64(s), null) as run))
+        else flatten(transform(slice(s, 1, greatest(size(s) - {SPAN - 1}, 0)), (x, i) -> case
             when length(x) + {' + '.join(f'length(s[i + {k}])' for k in range(1, SPAN))} >= {MIN_CHARS}
-            then xxhash64(x, {', '.join(f's[i + {k}]' for k in range(1, SPAN))}) end)""")).alias("place", "run")
-    ).where("run is not null")
+            then array(struct(i as place, {SPAN} as size, xxhash64(x, {', '.join(f's[i + {k}]' for k in range(1, SPAN))}) as run))
+            else transform(array(struct(i as place, {after} as size), struct(i + {SPAN} - {before} as place, {before} as size)),
+                r -> struct(r.place as place, r.size as size, if(r.size > 0, xxhash64(slice(s, r.place + 1, r.size)), null) as run)) end)) end
+        """)).alias("r")).select("doc_id", "r.*").where("run is not null")
 
 
 def repeated_sentences(docs: DataFrame) -> DataFrame:
@@ -49,9 +66,9 @@ def repeated_sentences(docs: DataFrame) -> DataFrame:
     later = runs.withColumn("salt", F.pmod(F.xxhash64("doc_id", "place"), F.lit(SALTS)).cast("int")).join(
         spread, ["run", "salt"]).where("struct(doc_id, place) > first")
     covered = later.groupBy("doc_id").agg(
-        F.collect_set("place").alias("starts"), F.collect_set("first.doc_id").alias("first_docs"))
+        F.collect_set(F.struct("place", "size")).alias("found"), F.collect_set("first.doc_id").alias("first_docs"))
     return covered.select("doc_id", F.array_sort(F.array_distinct(F.flatten(F.transform(
-        "starts", lambda x: F.sequence(x, x + SPAN - 1))))).alias("places"), F.array_sort("first_docs").alias("first_docs"))
+        "found", lambda x: F.sequence(x["place"], x["place"] + x["size"] - 1))))).alias("places"), F.array_sort("first_docs").alias("first_docs"))
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:

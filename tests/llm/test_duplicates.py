@@ -105,6 +105,16 @@ def test_repeated_sentences_are_cut_from_later_documents(spark):
     assert sentence_spans.repeated_passages(table(spark, texts).limit(0)).count() == 0
 
 
+def test_short_sentences_and_texts_of_few_sentences_are_compared(spark):
+    short = " ".join(f"{w}." for w in words(40))
+    ends = f"{' '.join(words(20))}. A. B. C. D."
+    single, double = " ".join(words(50)), f"{' '.join(words(30))}. {' '.join(words(30))}."
+    texts = [(1, short), (2, short), (3, f"Before it. {short} After it."), (4, single), (5, single), (6, double), (7, double),
+             (8, f"{ends} More here."), (9, ends), (10, "Yes. No."), (11, "Yes. No.")]
+    got = {r.doc_id: (r.first_docs, r.text) for r in sentence_spans.repeated_passages(table(spark, texts)).collect()}
+    assert got == {2: ([1], ""), 3: ([1], "Before it. After it."), 5: ([4], ""), 7: ([6], ""), 9: ([8], "")}
+
+
 @pytest.mark.parametrize("size", [700])
 def test_near_vectors_equal_brute_force(spark, size):
     rng = np.random.default_rng(3)
