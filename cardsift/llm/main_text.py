@@ -3,7 +3,8 @@
 The standard library's parser streams events; each block of a page becomes a
 line with its text and number of tags. Ratios are smoothed with a Gaussian, and
 the lines above a threshold from the page's own ratios are content. They settle
-which regions of the page hold the article; a region's short lines stay with it.
+which regions of the page hold the article; a region's short lines stay with it,
+and so do the regions, however short, that lie in the same parent.
 
 Defined cases: a null or empty page has the empty text; broken markup is read as
 far as it goes; other columns pass through; repeated rows get equal results.
@@ -46,7 +47,9 @@ class Lines(HTMLParser):
         self.lines: list[tuple[str, int, int]] = []
         self.open: list[tuple[str, bool, int]] = []  # element, whether it is skipped, its region
         self.text: list[str] = []
-        self.tags = self.regions = 0
+        self.tags = 0
+        self.parents = [0]  # of each region; 0 is the page itself
+        self.articles: set[int] = set()
 
     def end_line(self) -> None:
         if text := " ".join("".join(self.text).split()):
@@ -67,8 +70,10 @@ class Lines(HTMLParser):
             skipped = tag in SKIPPED or (tag == "header" and not inside) or (
                 tag not in ("html", "body", "main") and bool(names & BOILERPLATE)) or ("hidden", None) in attrs
             if tag in ARTICLES and not inside or not inside and tag in ("div", "section", "td"):
-                self.regions += 1
-                region = self.regions
+                self.parents.append(region)
+                region = len(self.parents) - 1
+                if tag in ARTICLES:
+                    self.articles.add(region)
         if tag in BLOCKS or skipped:
             if tag in ("p", "li", "dt", "dd") and self.open and self.open[-1][0] == tag:
                 self.open.pop()
@@ -108,9 +113,17 @@ def main_text(html: str | None) -> str:
     weight: Counter[int] = Counter()
     for (text, _, region), is_content in zip(parser.lines, content):
         weight[region] += len(text) * bool(is_content)
-    # Regions with a fair share of the content belong to the article, the others lie beside it.
     most = max(weight.values())
-    return " ".join(text for text, _, region in parser.lines if weight[region] >= 0.1 * most)
+    if any(weight[region] == most for region in parser.articles):
+        # The page marks its article itself; other regions belong to it only with a fair share of the content.
+        kept = parser.articles | {region for region in weight if weight[region] >= 0.1 * most}
+    else:
+        shared = {parser.parents[region] for region in weight if weight[region]}
+        kept = {0} & shared
+        for region, parent in enumerate(parser.parents):  # parents come before the regions in them
+            if region in shared or parent in kept:
+                kept.add(region)
+    return " ".join(text for text, _, region in parser.lines if region in kept)
 
 
 def extracted(pages: DataFrame, column: str = "html") -> DataFrame:
