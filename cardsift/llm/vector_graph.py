@@ -6,8 +6,9 @@ that a neighbour closer to one already chosen is left out; the lists of all
 clusters are united into one flat graph. Greedy searches start from the clusters'
 medoids and, once they reach vectors in range, expand to all in range that the
 graph connects. Every reported link is verified in double precision. Recall is
-audited against brute force for a set of vectors against all; while it is too
-low, the search is repeated with more overlap.
+audited against brute force for a set of vectors against all, each counted alike
+and those with many links apart; while either recall is too low, the search is
+repeated with more overlap.
 
 Defined cases: vectors that are null, empty, zero, of another length than most, or that hold
 nulls or non-finite numbers link with nothing; equal vectors are searched once
@@ -33,7 +34,9 @@ DEGREE = 24
 #: A candidate is left out if it is this many times closer to a chosen neighbour than to the vector itself.
 PRUNE = 1.2
 BEAM = 12
-AUDITED = 500
+AUDITED = 2000
+#: Vectors with more links lie in a dense group, where recall says nothing about the others.
+FEW_LINKS = 50
 LEAST_RECALL = 0.99
 
 
@@ -114,23 +117,31 @@ def in_range(x: np.ndarray, lists: np.ndarray, medoids: np.ndarray, query: int,
 
 
 def linked(rows: pd.DataFrame, shard: int, least: float) -> pd.DataFrame:
-    """(id, links, label) for a shard's vectors: linked rows counted here, and a vector they are connected with.
+    """(id, links, pairs, label) for a shard's vectors: linked rows and vectors counted here, and a vector they are connected with.
 
     A pair that shares several shards counts in the one with the smallest number.
     """
     x, ids, copies = unit(rows["v"]), rows["id"].to_numpy(), rows["n"].to_numpy()
     homes = np.stack(rows["homes"])
     lists, medoids = graph(x, np.random.default_rng(shard))
-    links, label = np.zeros(len(x), np.int64), np.arange(len(x))
+    links, pairs, label = np.zeros(len(x), np.int64), np.zeros(len(x), np.int64), np.arange(len(x))
     for i in range(len(x)):
         near = in_range(x, lists, medoids, i, least)
         if len(near):
             shared = np.where((homes[near][:, :, None] == homes[i]).any(axis=2), homes[near], np.iinfo(np.int32).max).min(axis=1)
             links[i] = copies[near[shared == shard]].sum()
+            pairs[i] = (shared == shard).sum()
             labels = np.unique(label[np.append(near, i)])
             if len(labels) > 1:
                 label[np.isin(label, labels)] = labels[0]
-    return pd.DataFrame({"id": ids, "links": links, "label": ids[label]})
+    return pd.DataFrame({"id": ids, "links": links, "pairs": pairs, "label": ids[label]})
+
+
+def recall(found: pd.Series, expected: pd.Series) -> float:
+    """The lower of two mean shares of links found: over vectors with few links, and over those with many."""
+    linked = expected[expected > 0]
+    shares = found.reindex(linked.index, fill_value=0) / linked
+    return float(shares.groupby(linked > FEW_LINKS).mean().min()) if len(linked) else 1.0
 
 
 def nearest(pivots: np.ndarray, overlap: int) -> Callable:
@@ -159,25 +170,25 @@ def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
         F.min("vec_id").alias("id"), F.count("*").alias("n"), F.any_value("embedding").alias("v")), "vectors")
     size = distinct.count()
     sample = distinct.orderBy(F.xxhash64("key")).select("id", "v", "n").limit(min(max(-(-size // SHARD_ROWS), 1), MAX_PIVOTS)).toPandas()
-    audited = distinct.orderBy(F.xxhash64("key", F.lit(1))).select("id", "v", "n").limit(AUDITED).toPandas()
+    audited = distinct.orderBy(F.xxhash64("key", F.lit(1))).select("id", "v").limit(AUDITED).toPandas()
     pivots, asked = unit(sample["v"]), unit(audited["v"])
 
     def brute(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(len(asked), np.int64)
         for batch in batches:
-            total += ((asked @ unit(batch["v"]).T) >= least) @ batch["n"].to_numpy()
-        yield pd.DataFrame({"id": audited["id"], "links": total})
-    expected = distinct.select("v", "n").mapInPandas(brute, "id long, links long").groupBy("id").agg(F.sum("links").alias("links")).toPandas()
-    expected = expected.merge(audited[["id", "n"]]).set_index("id").eval("links - n")
+            total += ((asked @ unit(batch["v"]).T) >= least).sum(axis=1)
+        yield pd.DataFrame({"id": audited["id"], "pairs": total})
+    expected = distinct.select("v").mapInPandas(brute, "id long, pairs long").groupBy("id").agg(F.sum("pairs").alias("pairs")).toPandas()
+    expected = expected.set_index("id")["pairs"] - 1  # each finds itself
 
     overlap = min(3, len(pivots))
     while True:
         homed = distinct.withColumn("homes", nearest(pivots, overlap)("v"))
         found = saved(homed.select("id", "n", "v", "homes", F.explode("homes").alias("shard")).groupBy("shard").applyInPandas(
-            lambda key, rows: linked(rows, key[0], least), "id long, links long, label long"), "links")
-        counts = found.groupBy("id").agg(F.sum("links").alias("links"))
-        got = counts.where(F.col("id").isin(audited["id"].tolist())).toPandas().set_index("id")["links"]
-        if got.sum() >= LEAST_RECALL * expected.sum() or overlap == len(pivots):
+            lambda key, rows: linked(rows, key[0], least), "id long, links long, pairs long, label long"), "links")
+        counts = found.groupBy("id").agg(F.sum("links").alias("links"), F.sum("pairs").alias("pairs"))
+        got = counts.where(F.col("id").isin(audited["id"].tolist())).toPandas().set_index("id")["pairs"]
+        if recall(got, expected) >= LEAST_RECALL or overlap == len(pivots):
             break
         overlap = min(2 * overlap, len(pivots))
     reached = components(found.select(F.col("id").alias("a"), F.col("label").alias("b"))).withColumnRenamed("node", "id")

@@ -4,6 +4,7 @@ import itertools
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 import corpus_pipeline
@@ -130,3 +131,10 @@ def test_near_vectors_equal_brute_force(spark, size):
     assert all(got[i].n_links <= linked[i].sum() for i in range(size))
     assert got[8].component_id == 7 and got[7].kept and not got[8].kept
     assert all(got[i].n_links == 0 and got[i].component_id == i for i, _ in odd)
+
+
+def test_recall_of_ordinary_vectors_is_not_hidden_by_a_dense_group():
+    expected = pd.Series({i: 5000 for i in range(100)} | {i: 1 for i in range(100, 200)} | {200: 0})
+    found = expected.where(expected.index < 180, 0)
+    assert vector_graph.recall(found, expected) == pytest.approx(0.8)
+    assert vector_graph.recall(expected, expected) == vector_graph.recall(found[:0], expected[200:]) == 1
