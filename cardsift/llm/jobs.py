@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cardsift.llm import main_text, nbest, packing, pii, quality, sentence_spans, simhash, suffixes, vector_graph, warc
+from cardsift.llm import (
+    main_text, nbest, packing, pii, quality, sentence_spans, simhash, suffixes, token_counts, vector_graph, warc)
 from cardsift.sources.workspace import fresh_dir
 
 
@@ -78,3 +79,9 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
 def near_embeddings(spark: SparkSession, tables: str) -> DataFrame:
     """Each embedding's number of near-duplicates and the smallest vector of its group."""
     return vector_graph.near_vectors(spark.read.parquet(f"{tables}/embeddings.parquet"))
+
+
+def document_token_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Size and number of tokens of every document, and whether it is longer than a context of 512 tokens."""
+    counts = token_counts.token_counts(spark.read.parquet(f"{tables}/documents.parquet"), _tokenizer("byte_bpe_50k.json"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > 512)
