@@ -23,7 +23,7 @@ from cardsift.llm.common import saved
 
 WORD = re.compile("[A-Za-z\u00c0-\u00ff]+")
 #: Distinct words that a task gathers before it hands their counts on.
-GATHERED = 500_000
+GATHERED = 100_000
 #: Characters of a long text searched at once.
 BLOCK = 1 << 20
 #: Counts are kept for letter codes modulo this; letters that share one only bring words closer.
