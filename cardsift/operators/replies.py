@@ -91,7 +91,11 @@ def answer_from_records(transactions: DataFrame, rule_replies: DataFrame,
 
     A missing rule reply means invalid. When the latest model reply holds no
     predictions, or none exists, the call failed: the model verdict is null
-    and the route ``scoring_error``. Repeated transactions are kept."""
+    and the route ``scoring_error``. Repeated transactions are kept. Only replies
+    to the given transactions are aggregated, so a small batch stays cheap."""
+    asked = transactions.select("message_id").distinct()
+    rule_replies = rule_replies.join(asked, "message_id", "left_semi")
+    model_replies = model_replies.join(asked, "message_id", "left_semi")
     flag = fold_predictions(F.col("predictions"), mode)["flag"].cast("int")
     # A null flag is the smallest, so among tied replies it counts only alone.
     model = (model_replies.groupBy("message_id")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cardsift.functions.time import event_time
-from cardsift.operators import ingest, sequence, traffic
+from cardsift.operators import ingest, sequence, timeline, traffic
 from cardsift.schemas import TRANSACTION_FIELDS
 from cardsift.sources import intake
 from cardsift.sources.tables import read_table
@@ -112,6 +112,13 @@ def consecutive_card_distance(spark: SparkSession, tables_dir: str) -> DataFrame
                       t.alias("transaction_time"), "latitude", "longitude"))
 
 
+def card_spending_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The moment at which each card's spending level changed most."""
+    parsed = ingest.parse_transactions(messages(spark, tables_dir)).dropDuplicates(["message_id"])
+    t = event_time(F.col("dateTime"))
+    return timeline.spending_shift(parsed.where(t.isNotNull() & (F.col("amount") >= 1)).select(
+        "message_id", F.col("cardNo").alias("cc_number"), F.unix_seconds(t).alias("second"), "amount"))
+
 
 def reject_reasons_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantined messages per publish hour and reason."""

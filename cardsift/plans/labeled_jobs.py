@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardsift.operators import labeled
+from cardsift.operators import labeled, timeline
 from cardsift.plans.history_jobs import EVENT_TIME_SQL, UNICODE_SPACE_SQL
 from cardsift.sources.tables import read_table
 
@@ -17,6 +17,17 @@ def card_compromise_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return labeled.card_compromise_points(read_table(spark, tables_dir, "labeled_transactions"))
 
 
+def last_verdict_before(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the status table knew of each labeled transaction's card just before it."""
+    return timeline.last_verdict_before(read_table(spark, tables_dir, "labeled_transactions"),
+                                        read_table(spark, tables_dir, "status_history"))
+
+
+def fraud_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Combinations of category, hour, area and amount band that mark fraud."""
+    return labeled.fraud_patterns(read_table(spark, tables_dir, "labeled_transactions"))
+
+
 # Reference SQL (DuckDB, tables registered as views under their names) for
 # the jobs above; tests compare each job with it.
 
@@ -48,3 +59,42 @@ SELECT lat_degree, lon_degree, category, count(*) AS cards, count(first_fraud) A
        count(first_fraud)::DOUBLE / count(*) AS defrauded_share
 FROM u GROUP BY 1, 2, 3 HAVING count(first_fraud) >= 2
 """
+
+LAST_VERDICT_BEFORE_SQL = f"""
+WITH t AS (SELECT DISTINCT ON (txn_id) txn_id, cc_num, make_timestamp(unix_time * 1000000) AS ts FROM labeled_transactions),
+s AS (SELECT cc_number, {EVENT_TIME_SQL.format(t="trans_date_and_time")} AS ts, ml_fraud_status = 1 OR rule_fraud_status = 0 AS fraud,
+             ml_fraud_status = 0 AND rule_fraud_status = 1 AS genuine FROM status_history),
+e AS (SELECT txn_id, s.*, max(s.ts) OVER (PARTITION BY txn_id) AS latest FROM t LEFT JOIN s ON s.cc_number = t.cc_num AND s.ts < t.ts)
+SELECT txn_id, count(ts) AS earlier_rows, count(*) FILTER (WHERE fraud) AS earlier_fraud, any_value(latest) AS verdict_time,
+       CASE WHEN coalesce(bool_or(fraud) FILTER (WHERE ts = latest), false) THEN 'fraud'
+            WHEN coalesce(bool_or(genuine) FILTER (WHERE ts = latest), false) THEN 'genuine' END AS verdict
+FROM e GROUP BY 1
+"""
+
+FRAUD_PATTERNS_SQL = f"""
+WITH t AS (
+  SELECT DISTINCT ON (txn_id) is_fraud,
+         coalesce(nullif(lower(regexp_replace(category, '^[{UNICODE_SPACE_SQL}]+|[{UNICODE_SPACE_SQL}]+$', '', 'g')), ''), '(none)') AS category,
+         CAST(unix_time % 86400 // 3600 AS INTEGER) AS hour,
+         CASE WHEN abs(lat) <= 90 AND abs(longitude) <= 180 THEN CAST(floor(lat) AS INTEGER) END AS lat_degree,
+         CASE WHEN abs(lat) <= 90 AND abs(longitude) <= 180 THEN CAST(floor(longitude) AS INTEGER) END AS lon_degree,
+         CASE WHEN isnan(amt) THEN NULL WHEN amt < 1 THEN 'under 1' WHEN amt <= 100 THEN '1 to 100'
+              WHEN amt <= 500 THEN 'over 100 to 500' ELSE 'over 500' END AS amount_band
+  FROM labeled_transactions),
+g AS (
+  SELECT category, hour, lat_degree, lon_degree, amount_band, count(*) AS transactions, count(*) FILTER (WHERE is_fraud = 1) AS frauds,
+         15 - grouping(amount_band, lat_degree, hour, category) AS chosen
+  FROM t GROUP BY CUBE (category, hour, (lat_degree, lon_degree), amount_band)),
+p AS (SELECT * FROM g WHERE (chosen & 1 = 0 OR category IS NOT NULL) AND (chosen & 2 = 0 OR hour IS NOT NULL)
+        AND (chosen & 4 = 0 OR lat_degree IS NOT NULL) AND (chosen & 8 = 0 OR amount_band IS NOT NULL))
+SELECT a.category, a.hour, a.lat_degree, a.lon_degree, a.amount_band, a.transactions, a.frauds,
+       a.frauds / a.transactions AS fraud_share, a.frauds / a.transactions / (o.frauds / o.transactions) AS lift
+FROM p a, (SELECT frauds, transactions FROM p WHERE chosen = 0) o
+WHERE a.chosen > 0 AND a.frauds >= 5 AND a.frauds * o.transactions >= 2 * o.frauds * a.transactions
+  AND NOT EXISTS (
+    SELECT 1 FROM p b WHERE b.chosen > 0 AND b.chosen <> a.chosen AND b.chosen & a.chosen = b.chosen
+      AND (b.chosen & 1 = 0 OR b.category = a.category) AND (b.chosen & 2 = 0 OR b.hour = a.hour)
+      AND (b.chosen & 4 = 0 OR (b.lat_degree = a.lat_degree AND b.lon_degree = a.lon_degree))
+      AND (b.chosen & 8 = 0 OR b.amount_band = a.amount_band)
+      AND b.frauds * a.transactions >= a.frauds * b.transactions)
+"""

@@ -7,13 +7,13 @@ folder, then returns what was written.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardsift.operators import outputs
+from cardsift.operators import outputs, timeline
 from cardsift.plans import screening_jobs
 from cardsift.plans.ingest_jobs import messages_topic
 from cardsift.sources import topics
 from cardsift.sources.tables import read_table
 from cardsift.sources.workspace import fresh_dir
-from cardsift.streaming import counters, sinks
+from cardsift.streaming import answers, counters, sinks
 from cardsift.streaming import topics as stream_topics
 
 _RUN_ONCE = {"availableNow": True}
@@ -51,6 +51,23 @@ def card_hourly_velocity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sinks.read_latest(spark, path, ["cc_number", "hour_start"], running.schema)
 
 
+def card_burst_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One alert for each time that a card is suddenly used many times within minutes."""
+    path, checkpoint = fresh_dir(spark, "activity"), fresh_dir(spark, "activity-ckpt")
+    running = counters.card_activity(topics.read_topic_stream(spark, messages_topic(tables_dir)))
+    sinks.run_to_end(counters.run_running_aggregate(running, path, checkpoint, _RUN_ONCE))
+    return timeline.burst_alerts(sinks.read_latest(spark, path, ["cc_number", "second"], running.schema))
+
+
+def unanswered_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions that the rule service has not answered within ten minutes."""
+    path, checkpoint = fresh_dir(spark, "answers"), fresh_dir(spark, "answers-ckpt")
+    replies = topics.read_reply_stream(spark, f"{tables_dir.rstrip('/')}/rule_replies.parque[t]")
+    running = answers.answer_times(topics.read_topic_stream(spark, messages_topic(tables_dir)), replies)
+    sinks.run_to_end(counters.run_running_aggregate(running, path, checkpoint, _RUN_ONCE))
+    return answers.unanswered(sinks.read_latest(spark, path, ["message_id"], running.schema))
+
+
 def publish_fraud(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fraud notifications published to a new fraud topic."""
     topic = fresh_dir(spark, "fraud-topic")

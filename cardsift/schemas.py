@@ -8,6 +8,14 @@ MESSAGE = T.StructType([
     T.StructField("payload", T.BinaryType()),
 ])
 
+# A recorded reply of the rule service to one message.
+RULE_REPLY = T.StructType([
+    T.StructField("message_id", T.StringType()),
+    T.StructField("replied_at", T.TimestampType()),
+    T.StructField("http_status", T.IntegerType()),
+    T.StructField("reply", T.StringType()),
+])
+
 TRANSACTION_FIELDS = ["amount", "dateTime", "cardNo", "longitude", "latitude", "category"]
 NUMBER_FIELDS = ["amount", "latitude", "longitude"]
 TEXT_FIELDS = ["dateTime", "cardNo", "category"]

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from cardsift.functions.text import decode_utf8
 from cardsift.operators.outputs import filter_fraud, filter_genuine, status_json
-from cardsift.schemas import MESSAGE
+from cardsift.schemas import MESSAGE, RULE_REPLY
 
 
 def read_topic(spark: SparkSession, topic: str) -> DataFrame:
@@ -31,6 +31,15 @@ def read_topic_stream(spark: SparkSession, topic: str,
     return reader.parquet(topic)
 
 
+def read_reply_stream(spark: SparkSession, replies: str, max_files_per_trigger: int = None) -> DataFrame:
+    """Recorded rule-service replies as an unbounded DataFrame; ``replies`` is
+    a folder or a glob of Parquet files."""
+    reader = spark.readStream.schema(RULE_REPLY)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(replies)
+
+
 def as_messages(df: DataFrame, text: Column, message_id: Column = None) -> DataFrame:
     """Topic rows for ``text``: UTF-8 bytes, unchanged, with the given id or
     a new one unique within the topic.

@@ -45,6 +45,16 @@ def card_hourly_velocity(messages: DataFrame, deduplicate: bool = True) -> DataF
             .agg(F.count(F.lit(1)).alias("transactions"), F.sum("amount").alias("total_amount")))
 
 
+def card_activity(messages: DataFrame, deduplicate: bool = True) -> DataFrame:
+    """Per (card text, second of the transaction): transactions and total amount,
+    as ``card_hourly_velocity`` counts them. See ``operators.timeline.burst_alerts``."""
+    parsed = ingest.parse_transactions(dedupe_stream(messages) if deduplicate else messages)
+    t = event_time(F.col("dateTime"))
+    return (parsed.where(t.isNotNull())
+            .groupBy(F.col("cardNo").alias("cc_number"), F.unix_seconds(t).alias("second"))
+            .agg(F.count(F.lit(1)).alias("transactions"), F.sum("amount").alias("total_amount")))
+
+
 def run_running_aggregate(aggregate: DataFrame, path: str, checkpoint: str,
                           trigger: dict = None):
     """Run a streaming aggregate in update mode; each micro-batch's changed

@@ -61,8 +61,10 @@ def screening_batch_writer(table: str = None, fraud_topic: str = None,
             if table:
                 write_batch(scored.select(*STATUS_COLUMNS), table, writer_id, batch_id)
             if rejects:
-                write_batch_folder(ingest.rejected(classified).unionByName(_unscored(screened, classified)),
-                                   rejects, writer_id, batch_id)
+                quarantined = ingest.rejected(classified)
+                if services is not None:  # only outside services can fail to score a row
+                    quarantined = quarantined.unionByName(_unscored(screened, classified))
+                write_batch_folder(quarantined, rejects, writer_id, batch_id)
             if verdicts:
                 write_batch_folder(screened.select(*VERDICT.fieldNames()), verdicts, writer_id, batch_id)
             if fraud_topic:

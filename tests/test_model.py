@@ -16,7 +16,8 @@ def test_reloaded_model_predicts_identically_and_ranks_better_than_chance(spark,
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     report = model.holdout_report(model.predict(fitted, held)).collect()[0]
     assert report.held_out == held.count()
-    assert report.auc > 0.6
+    # A few frauds rank with much noise.
+    assert report.auc >= (0.68 if report.held_out_fraud >= 50 else 0.6)
     probs = a.agg(F.min("probability"), F.max("probability")).collect()[0]
     assert 0.0 <= probs[0] <= probs[1] <= 1.0
 

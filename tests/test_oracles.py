@@ -19,6 +19,8 @@ CASES = [
     (H.fraud_rate_by_hour_of_day, H.FRAUD_RATE_BY_HOUR_OF_DAY_SQL),
     (H.curate_status_table, H.CURATE_STATUS_TABLE_SQL),
     (L.card_compromise_points, L.CARD_COMPROMISE_POINTS_SQL),
+    (L.last_verdict_before, L.LAST_VERDICT_BEFORE_SQL),
+    (L.fraud_patterns, L.FRAUD_PATTERNS_SQL),
     (R.apply_external_rules, R.APPLY_EXTERNAL_RULES_SQL),
     (R.score_external_model, R.SCORE_EXTERNAL_MODEL_SQL),
     (R.select_label_argmax, R.SELECT_LABEL_ARGMAX_SQL),

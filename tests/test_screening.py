@@ -298,3 +298,19 @@ def test_reject_messages_job_writes_the_quarantine(spark, sample):
     got = collections.Counter((r.message_id, r.reason) for r in I.reject_messages(spark, tables).collect())
     want = collections.Counter((mid, reason) for mid, _, reason in reasons if reason is not None)
     assert got == want
+
+
+def test_table_rows_and_model_inputs_keep_names_order_and_values(spark):
+    # A screened row made up for the test, with its columns in another order.
+    row = {"rule_fraud_status": 1, "message_id": "m", "category": None, "amount": 12.5, "score": 0.1, "latitude": -1.5,
+           "trans_date_and_time": " x ", "longitude": 2.25, "cc_number": "0042", "ml_fraud_status": 0, "route": "genuine"}
+    screened = spark.createDataFrame([tuple(row.values())], "rule_fraud_status int, message_id string, category string, amount double, "
+                                     "score double, latitude double, trans_date_and_time string, longitude double, cc_number string, "
+                                     "ml_fraud_status int, route string")
+    expected = {outputs.to_table_rows: ["amount", "category", "longitude", "latitude", "cc_number", "trans_date_and_time",
+                                        "ml_fraud_status", "rule_fraud_status"],
+                scoring.model_features: ["message_id", "trans_date_and_time", "cc_number", "category", "amount", "latitude", "longitude"]}
+    for shape, names in expected.items():
+        found = shape(screened)
+        assert found.columns == names
+        assert tuple(found.first()) == tuple(row[name] for name in names)

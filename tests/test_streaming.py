@@ -235,3 +235,13 @@ def test_empty_micro_batch_writes_nothing(spark, odd, scratch_dir):
     empty = spark.read.parquet(f"{odd}/messages.parquet").limit(0)
     write(empty, 0)
     assert spark.table(table).count() == 0
+
+
+def test_payloads_are_looked_up_only_for_outside_services(spark, odd, scratch_dir, monkeypatch):
+    """The example scorer never fails, so its batches have no failed rows to join with their payloads."""
+    def refuse(*_):
+        raise AssertionError("payloads were joined")
+    monkeypatch.setattr(screening, "_unscored", refuse)
+    messages = spark.read.parquet(f"{odd}/messages.parquet")
+    screening.screening_batch_writer(rejects=f"{scratch_dir}/rejects", writer_id="w")(messages, 0)
+    assert spark.read.parquet(f"{scratch_dir}/rejects").count() == ingest.reject_messages(messages).count()
