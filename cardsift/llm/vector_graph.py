@@ -10,9 +10,9 @@ audited against brute force for a set of vectors against all, each counted alike
 and those with many links apart; while either recall is too low, the search is
 repeated with more overlap.
 
-Defined cases: vectors that are null, empty, zero, of another length than most, or that hold
-nulls or non-finite numbers link with nothing; equal vectors are searched once
-and all link with each other; rows without an id get no component; an empty
+Defined cases: vectors that are null, empty, zero, or that hold nulls or non-finite
+numbers link with nothing; those of each length are searched apart from the others;
+equal vectors are searched once and all link with each other; rows without an id get no component; an empty
 table gives an empty result.
 """
 
@@ -34,6 +34,8 @@ DEGREE = 24
 #: A candidate is left out if it is this many times closer to a chosen neighbour than to the vector itself.
 PRUNE = 1.2
 BEAM = 12
+#: Vectors whose links are counted at once; a multiple of eight.
+STRIPE = 512
 AUDITED = 2000
 #: Vectors with more links lie in a dense group, where recall says nothing about the others.
 FEW_LINKS = 50
@@ -124,16 +126,26 @@ def linked(rows: pd.DataFrame, shard: int, least: float) -> pd.DataFrame:
     x, ids, copies = unit(rows["v"]), rows["id"].to_numpy(), rows["n"].to_numpy()
     homes = np.stack(rows["homes"])
     lists, medoids = graph(x, np.random.default_rng(shard))
-    links, pairs, label = np.zeros(len(x), np.int64), np.zeros(len(x), np.int64), np.arange(len(x))
+    label = np.arange(len(x))
+    # A row of bits for each vector: those it found in range that count here.
+    found = np.zeros((len(x), -(-len(x) // 8)), np.uint8)
     for i in range(len(x)):
         near = in_range(x, lists, medoids, i, least)
         if len(near):
             shared = np.where((homes[near][:, :, None] == homes[i]).any(axis=2), homes[near], np.iinfo(np.int32).max).min(axis=1)
-            links[i] = copies[near[shared == shard]].sum()
-            pairs[i] = (shared == shard).sum()
+            row = np.zeros(len(x), bool)
+            row[near[shared == shard]] = True
+            found[i] = np.packbits(row)
             labels = np.unique(label[np.append(near, i)])
             if len(labels) > 1:
                 label[np.isin(label, labels)] = labels[0]
+    # A pair counts for both of its ends, whichever of them found the other.
+    links, pairs = np.zeros(len(x), np.int64), np.zeros(len(x), np.int64)
+    for low in range(0, len(x), STRIPE):
+        part = slice(low, low + STRIPE)
+        either = np.unpackbits(found[part], axis=1, count=len(x)).astype(bool)
+        either |= np.unpackbits(found[:, low // 8:(low + STRIPE) // 8], axis=1)[:, :len(either)].T.astype(bool)
+        pairs[part], links[part] = either.sum(axis=1), either @ copies
     return pd.DataFrame({"id": ids, "links": links, "pairs": pairs, "label": ids[label]})
 
 
@@ -161,13 +173,23 @@ def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     valid = ("vec_id is not null and size(embedding) > 0 and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('inf'))"
              " and exists(embedding, x -> x != 0)")
     rows = vectors.select("vec_id", "embedding", F.coalesce(F.expr(valid), F.lit(False)).alias("valid"))
-    common = rows.where("valid").groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    none = rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.col("vec_id").isNotNull().alias("kept"))
-    if common is None:
-        return none
-    rows = rows.withColumn("key", F.when(F.col("valid") & (F.size("embedding") == common["size"]), F.sha2(F.to_json(F.struct("embedding")), 256)))
-    distinct = saved(rows.where("key is not null").groupBy("key").agg(
-        F.min("vec_id").alias("id"), F.count("*").alias("n"), F.any_value("embedding").alias("v")), "vectors")
+    keyed = saved(rows.select("vec_id", F.when(F.col("valid"), F.sha2(F.to_json(F.struct("embedding")), 256)).alias("key"),
+                              F.when(F.col("valid"), F.col("embedding")).alias("v")), "vectors")
+    distinct = saved(keyed.where("key is not null").groupBy("key").agg(
+        F.min("vec_id").alias("id"), F.count("*").alias("n"), F.any_value("v").alias("v")), "vectors")
+    result = None
+    for row in distinct.groupBy(F.size("v").alias("size")).count().collect():  # a table has one or few lengths
+        found = _linked_vectors(distinct.where(F.size("v") == row["size"]), least)
+        result = found if result is None else result.union(found)
+    if result is None:
+        return keyed.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.col("vec_id").isNotNull().alias("kept"))
+    return left_join_hot(keyed.select("vec_id", "key"), result, "key", "vec_id").select(
+        "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id")).withColumn(
+        "kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)))
+
+
+def _linked_vectors(distinct: DataFrame, least: float) -> DataFrame:
+    """(key, n_links, component_id) of the vectors with links; distinct: key, id, n copies and v, all of one length."""
     size = distinct.count()
     sample = distinct.orderBy(F.xxhash64("key")).select("id", "v", "n").limit(min(max(-(-size // SHARD_ROWS), 1), MAX_PIVOTS)).toPandas()
     audited = distinct.orderBy(F.xxhash64("key", F.lit(1))).select("id", "v").limit(AUDITED).toPandas()
@@ -192,8 +214,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
             break
         overlap = min(2 * overlap, len(pivots))
     reached = components(found.select(F.col("id").alias("a"), F.col("label").alias("b"))).withColumnRenamed("node", "id")
-    result = distinct.select("key", "id", "n").join(counts, "id").join(reached, "id", "left").select(
-        "key", (F.col("links") + F.col("n") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id")).where("n_links > 0")
-    return left_join_hot(rows.select("vec_id", "key"), result, "key", "vec_id").select(
-        "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id")).withColumn(
-        "kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)))
+    # Whoever is connected has a link, even where it was found outside the shard in which it would count.
+    return distinct.select("key", "id", "n").join(counts, "id").join(reached, "id", "left").select(
+        "key", F.greatest(F.col("links") + F.col("n") - 1, F.col("component").isNotNull().cast("long")).alias("n_links"),
+        F.coalesce("component", "id").alias("component_id")).where("n_links > 0")

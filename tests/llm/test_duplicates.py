@@ -133,6 +133,28 @@ def test_near_vectors_equal_brute_force(spark, size):
     assert all(got[i].n_links == 0 and got[i].component_id == i for i, _ in odd)
 
 
+def test_linked_vectors_share_a_component_in_any_shard(spark, monkeypatch):
+    monkeypatch.setattr(vector_graph, "SHARD_ROWS", 150)
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(600, 32))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    side = rng.normal(size=x.shape)
+    side -= (side * x).sum(1, keepdims=True) * x
+    side /= np.linalg.norm(side, axis=1, keepdims=True)
+    x = np.concatenate([x, 0.92 * x + np.sqrt(1 - 0.92 ** 2) * side])  # each vector with one at cosine 0.92
+    others = [(5000, [1.0, 2.0]), (5001, [1.0, 2.0]), (5002, [2.0, -1.0])]
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)] + others, "vec_id long, embedding array<double>")
+    got = {r.vec_id: r for r in vector_graph.near_vectors(rows).collect()}
+    linked = (x @ x.T >= 0.9) & ~np.eye(len(x), dtype=bool)
+    found = [i for i in range(600) if got[i].component_id == got[i + 600].component_id]
+    assert len(found) >= 0.98 * 600
+    for i in range(len(x)):
+        assert got[i].n_links <= linked[i].sum() and (got[i].n_links > 0) == (i % 600 in found)
+        assert got[i].kept == (got[i].component_id == i) and (got[i].kept or got[i].n_links)
+    assert all(got[i].n_links and got[i + 600].n_links for i in found)
+    assert [(got[i].n_links, got[i].component_id) for i, _ in others] == [(1, 5000), (1, 5000), (0, 5002)]
+
+
 def test_recall_of_ordinary_vectors_is_not_hidden_by_a_dense_group():
     expected = pd.Series({i: 5000 for i in range(100)} | {i: 1 for i in range(100, 200)} | {200: 0})
     found = expected.where(expected.index < 180, 0)
