@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from cardsift.llm.common import SALTS, saved
 
-SPAN = 3
+SPAN = 2
 #: Runs with fewer characters recur by chance and are no passages.
 MIN_CHARS = 60
 #: A sentence with its end marks and the white space after it; the matches cover the whole text.
