@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import lru_cache
+from typing import TypeVar
+
 from pyspark.sql import DataFrame, functions as F
 
 from cardsift.sources.workspace import fresh_dir
@@ -10,6 +14,16 @@ from cardsift.sources.workspace import fresh_dir
 SALTS = 16
 
 
+Table = TypeVar("Table")
+
+
+@lru_cache(1)
+def only_table(kind: Callable[[str], Table], file: str) -> Table:
+    """A worker's table of remembered words. Python workers live on between jobs, so one
+    table is held at a time; ``only_table.cache_clear()`` frees it before other large work."""
+    return kind(file)
+
+
 def saved(df: DataFrame, label: str) -> DataFrame:
     """Write a table to the shared checkpoint folder and read it back.
 

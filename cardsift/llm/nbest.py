@@ -16,13 +16,14 @@ import heapq
 import math
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 from sentencepiece import SentencePieceProcessor
 
+from cardsift.llm.common import only_table
+
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 #: Words, and parts of words, whose segmentations a worker remembers; beyond it the memory starts anew.
@@ -170,16 +171,11 @@ class Pieces:
         return data.decode().replace(SPACE, " ")[1:]
 
 
-@lru_cache(2)
-def pieces_of(file: str) -> Pieces:
-    return Pieces(file)
-
-
 def segmented(docs: DataFrame, model_file: str, n: int = 4) -> DataFrame:
     """Add ``segmentations``: the n best, each with score and ids (little-endian 32-bit numbers), best first."""
     @F.pandas_udf("array<struct<score: double, ids: binary>>")
     def best(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        pieces = pieces_of(model_file)
+        pieces = only_table(Pieces, model_file)
         for batch in batches:
             done, size = [], 0
             for text in batch:
@@ -197,7 +193,7 @@ def decoded(rows: DataFrame, model_file: str, ids: str = "ids") -> DataFrame:
     """Add ``decoded``: the text of the segmentation in column ``ids``; null stays null."""
     @F.pandas_udf("string")
     def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        pieces = pieces_of(model_file)
+        pieces = only_table(Pieces, model_file)
         for batch in batches:
             yield pd.Series([None if x is None else pieces.decode(x) for x in batch], dtype=object)
     return rows.withColumn("decoded", text(ids))

@@ -14,14 +14,13 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 from tokenizers import Tokenizer
 
-from cardsift.llm.common import saved
+from cardsift.llm.common import only_table, saved
 
 LENGTH = 4096
 END = 1
@@ -67,15 +66,10 @@ class WordIds:
         return b"".join(map(self.known.__getitem__, words))
 
 
-@lru_cache(1)
-def word_ids_of(file: str) -> WordIds:
-    return WordIds(file)
-
-
 def pieces(docs: DataFrame, tokenizer_file: str, length: int = LENGTH) -> DataFrame:
     """(doc_id, piece, start, length, ids): each document's ids and the end mark, cut only where over ``length``."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        word_ids = word_ids_of(tokenizer_file)
+        word_ids = only_table(WordIds, tokenizer_file)
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at:at + 500]

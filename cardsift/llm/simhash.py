@@ -20,7 +20,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
-from cardsift.llm.common import components, left_join_hot, saved
+from cardsift.llm.common import components, left_join_hot, only_table, saved
 
 SEGMENTS = 5
 EDGES = [round(64 * i / SEGMENTS) for i in range(SEGMENTS + 1)]
@@ -52,6 +52,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     """(doc_id, fp) for every row; fp is the fingerprint as a signed long."""
     @F.pandas_udf("long")
     def hashed(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        only_table.cache_clear()
         for batch in texts:
             yield pd.Series([fingerprint(x, shingle_words) for x in batch], dtype="int64")
     return docs.select("doc_id", hashed("text").alias("fp"))

@@ -23,7 +23,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 
-from cardsift.llm.common import saved
+from cardsift.llm.common import only_table, saved
 
 LEAST = 50
 MATCH = 40
@@ -31,6 +31,8 @@ WINDOW = LEAST - MATCH + 1
 WORD = re.compile(r"[^ \t-\r]+")
 #: Bytes of text hashed at once, unless one text alone is longer.
 BLOCK = 1 << 20
+#: Texts with repeats handed on at once.
+PORTION = 500
 PLACE_BITS = 27
 BASE = 0x9E3779B97F4A7C15
 SPACES = np.isin(np.arange(256), [32, *range(9, 14)])
@@ -80,6 +82,7 @@ def selected(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def suffixes(docs: DataFrame) -> DataFrame:
     """(gram, doc_id, place): hash of the next words, document and word number of each selected suffix."""
     def select(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        only_table.cache_clear()
         for batch in batches:
             texts = [x.encode() for x in batch["text"]]
             block = np.cumsum([len(x) for x in texts]) // BLOCK
@@ -186,14 +189,22 @@ def cut(text: str | None, spans: list | None) -> tuple[str | None, list[tuple[in
 def without_repeats(docs: DataFrame, how: str = "left") -> DataFrame:
     """The documents with repeated passages cut from ``text``; adds removed (character spans) and first_docs.
 
-    how: "left" for all documents, "inner" for those with repeats alone.
+    how: "left" for all documents, "inner" for those with repeats alone. Columns of
+    these names are replaced. Texts without repeats pass by unread.
     """
     @F.pandas_udf("text string, removed array<struct<s: int, e: int>>")
-    def shortened(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
-        found = [cut(t, s) for t, s in zip(texts, spans)]
-        return pd.DataFrame({"text": pd.Series([x[0] for x in found], dtype=object),
-                             "removed": pd.Series([[{"s": s, "e": e} for s, e in x[1]] for x in found], dtype=object)})
-    spans = repeated_spans(docs).select(F.col("doc_id").alias("_doc"), F.col("spans").alias("_spans"), F.col("first_docs").alias("_first"))
-    joined = docs.join(spans, docs["doc_id"] == F.col("_doc"), how).withColumn("_cut", shortened("text", "_spans"))
-    return joined.select(*[F.col("_cut.text").alias("text") if c == "text" else F.col(c) for c in docs.columns],
-                         F.col("_cut.removed").alias("removed"), F.col("_first").alias("first_docs"))
+    def shortened(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        for texts, spans in batches:
+            for at in range(0, len(texts), PORTION):
+                found = [cut(t, s) for t, s in zip(texts[at:at + PORTION], spans[at:at + PORTION])]
+                yield pd.DataFrame({"text": pd.Series([x[0] for x in found], dtype=object),
+                                    "removed": pd.Series([[{"s": s, "e": e} for s, e in x[1]] for x in found], dtype=object)})
+    spans = saved(repeated_spans(docs), "spans").select(F.col("doc_id").alias("_doc"), F.col("spans").alias("_spans"), F.col("first_docs").alias("_first"))
+    docs = docs.drop("removed", "first_docs")
+    same = docs["doc_id"] == F.col("_doc")
+    joined = docs.join(spans, same).withColumn("_cut", shortened("text", "_spans"))
+    changed = joined.select(*[F.col("_cut.text").alias("text") if c == "text" else F.col(c) for c in docs.columns],
+                            F.col("_cut.removed").alias("removed"), F.col("_first").alias("first_docs"))
+    if how == "inner":
+        return changed
+    return changed.unionByName(docs.join(spans, same, "left_anti"), allowMissingColumns=True)

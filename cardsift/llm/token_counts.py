@@ -15,13 +15,14 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 from tokenizers import Tokenizer
 
+from cardsift.llm.common import only_table
+
 #: The characters with the Unicode property White_Space.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 LETTERS = "A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff"
@@ -153,16 +154,11 @@ class TokenCounter:
             counts[i] += sum(map(self.known.__getitem__, parts))
 
 
-@lru_cache(1)
-def counter_of(file: str) -> TokenCounter:
-    return TokenCounter(file)
-
-
 def token_counts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """(doc_id, n_bytes, n_tokens) for every row: the text's size in UTF-8 and its number of tokens."""
     @F.pandas_udf("long")
     def counted(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        counter = counter_of(tokenizer_file)
+        counter = only_table(TokenCounter, tokenizer_file)
         for batch in batches:
             yield pd.Series(counter.count(batch.tolist()))
     text = F.coalesce("text", F.lit(""))
