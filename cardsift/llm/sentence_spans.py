@@ -20,7 +20,9 @@ from cardsift.llm.common import SALTS, saved
 
 SPAN = 2
 #: Runs with fewer characters recur by chance and are no passages.
-MIN_CHARS = 60
+MIN_CHARS = 90
+#: A run is written as place * WIDTH + size while runs found twice are dropped; a size stays below it.
+WIDTH = 256
 #: A sentence with its end marks and the white space after it; the matches cover the whole text.
 SENTENCE = "(?:[^.!?\\n]++[.!?\\n]*+|[.!?\\n]++)\\s*+"
 
@@ -43,15 +45,15 @@ def _runs(docs: DataFrame) -> DataFrame:
     most = MIN_CHARS + 1  # sentences have a character at least, but for a first one of spaces
     after = _lengthened(f"slice(s, i + 1, {most})")
     before = _lengthened(f"reverse(slice(s, greatest(i + {SPAN + 1 - most}, 1), least(i + {SPAN}, {most})))")
-    return cut.select("doc_id", F.explode(F.expr(f"""
-        case when size(s) < {SPAN} then array(struct(0 as place, size(s) as size,
-            if(length(array_join(s, '')) >= {MIN_CHARS}, xxhash64(s), null) as run))
+    ranges = f"""array_distinct(
+        case when size(s) < {SPAN} then array(if(length(array_join(s, '')) >= {MIN_CHARS}, bigint(size(s)), 0L))
         else flatten(transform(slice(s, 1, greatest(size(s) - {SPAN - 1}, 0)), (x, i) -> case
-            when length(x) + {' + '.join(f'length(s[i + {k}])' for k in range(1, SPAN))} >= {MIN_CHARS}
-            then array(struct(i as place, {SPAN} as size, xxhash64(x, {', '.join(f's[i + {k}]' for k in range(1, SPAN))}) as run))
-            else transform(array(struct(i as place, {after} as size), struct(i + {SPAN} - {before} as place, {before} as size)),
-                r -> struct(r.place as place, r.size as size, if(r.size > 0, xxhash64(slice(s, r.place + 1, r.size)), null) as run)) end)) end
-        """)).alias("r")).select("doc_id", "r.*").where("run is not null")
+            when length(x) + {' + '.join(f'length(s[i + {k}])' for k in range(1, SPAN))} >= {MIN_CHARS} then array(bigint(i) * {WIDTH} + {SPAN})
+            else array(bigint(i) * {WIDTH} + {after}, bigint(i + {SPAN} - {before}) * {WIDTH} + {before}) end)) end)"""
+    return cut.select("doc_id", F.explode(F.expr(f"""transform({ranges}, r -> struct(
+        int(r div {WIDTH}) as place, int(r % {WIDTH}) as size,
+        if(r % {WIDTH} > 0, xxhash64(slice(s, int(r div {WIDTH}) + 1, int(r % {WIDTH}))), null) as run))""")).alias("r")).select(
+        "doc_id", "r.*").where("run is not null")
 
 
 def repeated_sentences(docs: DataFrame) -> DataFrame:
