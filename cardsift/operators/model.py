@@ -96,6 +96,28 @@ def train_model(labeled: DataFrame) -> PipelineModel:
     return fit(labeled_examples(labeled))
 
 
+def fit_calibrated(examples: DataFrame, calibration: DataFrame) -> PipelineModel:
+    """The classifier and, as its last stage, a correction learned from examples it has not seen.
+
+    Class weights make fraud look more frequent than it is. The correction fits a second
+    logistic curve, unweighted, to the classifier's score: the order of transactions stays,
+    and ``calibrated`` matches how often fraud really happens."""
+    classifier = fit(examples)
+    curve = LogisticRegression(featuresCol="rawPrediction", labelCol="label", rawPredictionCol="calibrated_score",
+                               probabilityCol="calibrated", predictionCol="calibrated_flag")
+    return PipelineModel([classifier, curve.fit(classifier.transform(calibration))])
+
+
+def stop_decisions(model: PipelineModel, prepared: DataFrame, cost: float = 5) -> DataFrame:
+    """``probability`` of fraud, and ``stop`` = 1 where letting the transaction pass is expected to lose more.
+
+    A missed fraud loses its amount ``amt``, stopping a genuine transaction loses ``cost``. Without
+    a usable amount nothing is stopped."""
+    p = vector_to_array(F.col("calibrated"))[1]
+    worth = ~F.isnan("amt") & (p * F.col("amt") > (1 - p) * cost)
+    return model.transform(prepared).select("txn_id", p.alias("probability"), F.when(worth, 1).otherwise(0).alias("stop"))
+
+
 def predict(model: PipelineModel, prepared: DataFrame) -> DataFrame:
     """Adds ``probability`` (of fraud, DOUBLE) and ``prediction`` (INT) to
     rows carrying the ``features`` columns; all model columns are dropped."""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardsift.operators import labeled, timeline
+from cardsift.operators import groups, labeled, timeline
 from cardsift.plans.history_jobs import EVENT_TIME_SQL, UNICODE_SPACE_SQL
 from cardsift.sources.tables import read_table
 
@@ -28,6 +28,11 @@ def fraud_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return labeled.fraud_patterns(read_table(spark, tables_dir, "labeled_transactions"))
 
 
+def linked_fraud_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of cards whose frauds happened close together in place and time."""
+    return groups.linked_fraud_cards(read_table(spark, tables_dir, "labeled_transactions"))
+
+
 # Reference SQL (DuckDB, tables registered as views under their names) for
 # the jobs above; tests compare each job with it.
 
@@ -98,3 +103,16 @@ WHERE a.chosen > 0 AND a.frauds >= 5 AND a.frauds * o.transactions >= 2 * o.frau
       AND (b.chosen & 8 = 0 OR b.amount_band = a.amount_band)
       AND b.frauds * a.transactions >= a.frauds * b.transactions)
 """
+
+LINKED_FRAUD_CARDS_SQL = """
+WITH RECURSIVE f AS (
+  SELECT DISTINCT ON (txn_id) txn_id, cc_num AS c, amt, unix_time AS t, radians(lat) AS y, radians(longitude) AS x
+  FROM labeled_transactions WHERE is_fraud = 1 AND abs(lat) <= 90 AND abs(longitude) <= 180),
+l AS (
+  SELECT DISTINCT a.c AS a, b.c AS b FROM f a JOIN f b ON a.c <> b.c AND abs(a.t - b.t) <= 86400
+  AND 2 * 6371 * asin(least(1, sqrt(sin((b.y - a.y) / 2) ** 2 + cos(a.y) * cos(b.y) * sin((b.x - a.x) / 2) ** 2))) <= 50),
+r AS (SELECT a, b FROM l UNION SELECT r.a, l.b FROM r JOIN l ON r.b = l.a),
+g AS (SELECT a AS c, min(b) AS group_id FROM r GROUP BY 1)
+SELECT g.c AS cc_number, group_id, any_value(n) AS group_cards, count(*) AS frauds, sum(amt) AS fraud_amount
+FROM g JOIN f USING (c) JOIN (SELECT group_id, count(*) AS n FROM g GROUP BY 1) USING (group_id) GROUP BY 1, 2
+"""

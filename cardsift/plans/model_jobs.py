@@ -44,6 +44,18 @@ def train_fraud_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _holdout_predictions(spark, tables_dir).select("txn_id", "probability", "prediction")
 
 
+def calibrated_fraud_scores(spark: SparkSession, tables_dir: str, cost: float = 5) -> DataFrame:
+    """Which held-out transactions to stop at the least expected loss. Two sevenths of
+    all rows correct the probabilities of a classifier fitted on the other four."""
+    labeled = read_table(spark, tables_dir, "labeled_transactions")
+    part = F.pmod("txn_id", F.lit(HOLDOUT_MODULUS))
+    path = fresh_dir(spark, "calibrated-model")
+    model.fit_calibrated(model.labeled_examples(labeled.where(part > 2)),
+                         model.labeled_examples(labeled.where(part.isin(1, 2)))).save(path)
+    _, held = _split(spark, tables_dir)
+    return model.stop_decisions(PipelineModel.load(path), held, cost)
+
+
 def evaluate_fraud_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hold-out counts, ROC area, precision and recall of the trained model."""
     return model.holdout_report(_holdout_predictions(spark, tables_dir))

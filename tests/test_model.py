@@ -59,3 +59,17 @@ def test_examples_without_fraud_rows_get_equal_weights(spark):
                                           "unix_time long, is_fraud int")
     weights = {r.weight for r in model.labeled_examples(labeled).collect()}
     assert weights == {1.0}
+
+
+def test_calibrated_probabilities_match_frauds_and_decide_by_loss(spark, data_root):
+    tables = f"{data_root}/sf0.1"
+    _, held = model_jobs._split(spark, tables)
+    rows = model_jobs.calibrated_fraud_scores(spark, tables).join(held.select("txn_id", "amt", "is_fraud"), "txn_id").collect()
+    assert len(rows) == held.select("txn_id").distinct().count()
+    for r in rows:
+        assert 0 <= r.probability <= 1
+        assert r.stop == int(r.amt == r.amt and r.probability * r.amt > (1 - r.probability) * 5)
+    for part in ([r for r in rows if r.probability >= 0.05], [r for r in rows if r.probability < 0.05]):
+        expected, frauds = sum(r.probability for r in part), sum(r.is_fraud for r in part)
+        spread = sum(r.probability * (1 - r.probability) for r in part) ** 0.5
+        assert abs(expected - frauds) <= 5 * spread + frauds / 10
