@@ -8,7 +8,10 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame, functions as F
 
-from cardsift.sources.workspace import fresh_dir
+from cardsift.operators.groups import components
+from cardsift.sources.workspace import saved
+
+__all__ = ["SALTS", "components", "left_join_hot", "only_table", "saved"]
 
 #: Ways to split a key that many rows may share.
 SALTS = 16
@@ -24,17 +27,6 @@ def only_table(kind: Callable[[str], Table], file: str) -> Table:
     return kind(file)
 
 
-def saved(df: DataFrame, label: str) -> DataFrame:
-    """Write a table to the shared checkpoint folder and read it back.
-
-    Later steps then start from files that every executor can read, so a lost
-    executor never forces the steps before to run again.
-    """
-    path = fresh_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def left_join_hot(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Left join to a lookup with one row per key, when one key may hold much of ``rows``.
 
@@ -44,30 +36,3 @@ def left_join_hot(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)).cast("int"))
     spread = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(spread, [key, "_salt"], "left").drop("_salt")
-
-
-def components(links: DataFrame) -> DataFrame:
-    """Connected components of an undirected graph.
-
-    links: columns a and b (long). Returns (node, component) for every node
-    with a link; component is the smallest node reachable. Alternates two steps
-    that hang each node's neighbours under its smallest neighbour, until the
-    links are stars around the smallest nodes; a few rounds suffice even for
-    long chains. Rows with nulls and self-links are ignored.
-    """
-    links = saved(links.where("a != b")
-                  .select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "links")
-    before = None
-    while True:
-        mark = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if mark == before or not mark[0]:
-            return links.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
-                links.select(F.col("v").alias("node"), F.col("v").alias("component"))).distinct()
-        before = mark
-        both = links.union(links.select("v", "u"))
-        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        large = saved(both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-                      .distinct(), "links")
-        least = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        links = saved(small.union(least).distinct(), "links")
