@@ -41,9 +41,9 @@ def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
-    """Personal data in every document: counts, a digest of the fixed patterns' spans, and all spans."""
+    """Personal data in every document: counts and a digest of the fixed patterns' spans, and all spans."""
     found = pii.personal_data(spark.read.parquet(f"{tables}/documents.parquet"))
-    counts = [F.expr(f"bigint(size(filter(spans, x -> x.kind = '{kind}')))").alias(f"n_{kind}") for kind in pii.KINDS]
+    counts = [F.expr(f"bigint(size(filter(base, x -> x.kind = '{kind}')))").alias(f"n_{kind}") for kind in pii.KINDS]
     return found.select("doc_id", *counts, F.sha2(pii.written("base"), 256).alias("base_sha256"),
                         pii.written("spans").alias("spans"))
 

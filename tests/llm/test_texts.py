@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cardsift.llm import main_text, nbest, packing, pii, quality, warc
+from cardsift.llm import jobs, main_text, nbest, packing, pii, quality, warc
 from cardsift.sources.workspace import fresh_dir
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
@@ -81,6 +81,16 @@ def test_learned_spans_are_those_that_fixed_patterns_miss(spark):
     assert {r[0]: r[1] for r in got if r[1]} == {i: spans for i, (_, spans) in missed.items() if spans}
 
 
+def test_counts_are_those_of_the_fixed_patterns(spark, scratch_dir, monkeypatch):
+    # Made-up numbers and addresses; every candidate is accepted, so spans holds more than the patterns find.
+    monkeypatch.setattr(pii, "trained_score", lambda docs: ("1D", 0.5))
+    rows = [(1, "call 826-555-4081 or +1 (269) 555-3296"), (2, "jo (at) b (dot) com, a@b.cd"), (3, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    got = jobs.personal_data_spans(spark, scratch_dir).orderBy("doc_id").collect()
+    assert [(r.n_email, r.n_ip, r.n_card, r.n_phone, r.spans) for r in got] == [
+        (0, 0, 0, 1, "phone:5:17,phone:21:38"), (1, 0, 0, 0, "email:0:19,email:21:27"), (0, 0, 0, 0, "")]
+
+
 def test_redaction_takes_an_empty_table_and_keeps_columns_named_like_its_own_results(spark):
     rows = spark.createDataFrame([(1, "to a@b.cd", "mine", 7)], "doc_id long, text string, spans string, base int")
     assert [tuple(r) for r in pii.redacted(rows).collect()] == [(1, "to [EMAIL]", "mine", 7)]
