@@ -38,11 +38,13 @@ NUMBER, SHORT, CARD_LIKE = (
     for more in ("{9,18}", "{9,18}?", "{15,18}?"))
 SPELLED = ("(?<![\\\\p{L}0-9._%+-])[\\\\p{L}0-9._%+-]{1,64}+\\\\x20?(?:@|\\\\(at\\\\)|\\\\[at\\\\])\\\\x20?[\\\\p{L}0-9-]{1,63}+"
            "(?:\\\\x20?(?:\\\\.|\\\\(dot\\\\)|\\\\[dot\\\\])\\\\x20?[\\\\p{L}0-9-]{1,63}+){1,8}")
-#: Places taken for training and calibration together.
-TRAINING_ROWS = 10_000
 PRECISION = 0.98
 #: Held-back candidates at or above the threshold that must support its precision.
 SUPPORT = 20
+#: Candidates that a leaf needs, so that single missed spans, labelled wrong, do not count.
+LEAF = 10
+#: Bounds tried for a feature. Spark looks at every row for them up to the square of this number.
+BOUNDS = 512
 CONTEXT = 24
 
 
@@ -141,7 +143,7 @@ REWRITTEN = {
 
 
 def _labelled(docs: DataFrame) -> DataFrame:
-    """Features and label of candidates around TRAINING_ROWS places, those with the smallest hashes.
+    """Candidates around every place, counted (n) by features, label and half, to which a place's hash assigns it.
 
     A place is a span that a fixed pattern found, or a candidate that none confirms. A found span
     is rewritten; of the candidates then proposed there, the one that covers it exactly is right.
@@ -153,34 +155,42 @@ def _labelled(docs: DataFrame) -> DataFrame:
             "x", "xxhash64(x.t, x.s, _text) as h", f"substring(_text, greatest(x.s - {CONTEXT}, 0) + 1, least(x.s, {CONTEXT})) as before",
             f"substring(_text, x.e + 1, {CONTEXT}) as after")
     places = places.where("x.kind != '' or not (before rlike '[0-9][\\\\x20().-]{1,2}$' or after rlike '^[\\\\x20().-]{1,2}[0-9]')")
-    places = saved(places.orderBy("h").limit(TRAINING_ROWS), "places")
+    places = saved(places, "places")
     ways = " ".join(f"when '{kind}' then array({', '.join(f"named_struct('t', {t}, 'next', {follows})" for t, follows in ways)})"
                     for kind, ways in REWRITTEN.items())
     texts = places.withColumn("way", F.explode(F.expr(f"case x.kind {ways} end"))).selectExpr(
         "h", "x.kind != '' as found", "length(before) as s", "length(before) + length(way.t) as e",
         "concat(before, way.t, way.next, after) as text")
-    return _with_candidates(texts).select("*", F.explode("_proposed").alias("c")).where("c.s < e and s < c.e").selectExpr(
-        "h", "double(found and c.s = s and c.e = e) as label", *[f"double({sql}) as {name}" for name, sql in FEATURES.items()])
+    rows = _with_candidates(texts).select("*", F.explode("_proposed").alias("c")).where("c.s < e and s < c.e").selectExpr(
+        "pmod(h, 2) as half", "double(found and c.s = s and c.e = e) as label", *[f"double({sql}) as {name}" for name, sql in FEATURES.items()])
+    return rows.groupBy(rows.columns).agg(F.count("*").alias("n"))
+
+
+def _taught(rows: DataFrame) -> str | None:
+    """Boosted trees over counted candidates, as one expression over the feature array f; None if a class is missing."""
+    total, classes = rows.agg(F.sum("n"), F.count_distinct("label")).first()
+    if classes < 2:
+        return None
+    model = GBTClassifier(maxIter=10, maxDepth=4, maxBins=BOUNDS, weightCol="n", seed=7,
+                          minWeightFractionPerNode=min((LEAF - 0.5) / total, 0.49)).fit(rows)
+    trees = [_tree([x for x in tree.toDebugString.split("\n")[1:] if x.strip()]) for tree in model.trees]
+    return " + ".join(f"{weight}D * {tree}" for weight, tree in zip(model.treeWeights, trees))
 
 
 def trained_score(docs: DataFrame) -> tuple[str, float] | None:
     """Score expression over a candidate's feature array f, and the threshold to accept; None without one.
 
-    The candidates of every other place are held back for calibration. A leaf needs ten of them, so that
-    single missed spans, labelled wrong, do not count.
+    The trees learn from all candidates. For the threshold, each half of them is scored by trees taught the other half.
     """
     rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(saved(_labelled(docs), "candidates"))
-    taught = rows.where("h % 2 = 0")
-    if taught.select("label").distinct().count() < 2:
+    first, second = (_taught(rows.where(f"half = {half}")) for half in (0, 1))
+    if first is None or second is None:
         return None
-    model = GBTClassifier(maxIter=10, maxDepth=4, minInstancesPerNode=10, seed=7).fit(taught)
-    trees = [_tree([x for x in tree.toDebugString.split("\n")[1:] if x.strip()]) for tree in model.trees]
-    score = " + ".join(f"{weight}D * {tree}" for weight, tree in zip(model.treeWeights, trees))
-    held = rows.where("h % 2 != 0").withColumn("f", F.array(*FEATURES)).selectExpr("label", f"{score} as score")
-    ranked = held.groupBy("score").agg(F.sum("label").alias("right"), F.count("*").alias("n")).select(
+    held = rows.withColumn("f", F.array(*FEATURES)).selectExpr("label", "n", f"case half when 0 then {second} else {first} end as score")
+    ranked = held.groupBy("score").agg(F.sum(F.col("label") * F.col("n")).alias("right"), F.sum("n").alias("n")).select(
         "score", *[F.sum(x).over(Window.orderBy(F.desc("score"))).alias(x) for x in ("right", "n")])
     low = ranked.where(f"right >= {PRECISION} * n and n >= {SUPPORT}").agg(F.min("score")).first()[0]
-    return None if low is None else (score, max(low, 0.0))
+    return None if low is None else (_taught(rows), max(low, 0.0))
 
 
 def _judged(docs: DataFrame) -> DataFrame:

@@ -81,6 +81,11 @@ def test_learned_spans_are_those_that_fixed_patterns_miss(spark):
     assert {r[0]: r[1] for r in got if r[1]} == {i: spans for i, (_, spans) in missed.items() if spans}
 
 
+def test_every_found_span_is_learned_from(spark):
+    texts = spark.range(12_000).selectExpr("concat('to jo', id, '@b.example.com then') as text")  # made-up addresses
+    assert pii._labelled(texts).where("label = 1").agg(F.sum("n")).first()[0] == 12_000 * len(pii.REWRITTEN["email"])
+
+
 def test_counts_are_those_of_the_fixed_patterns(spark, scratch_dir, monkeypatch):
     # Made-up numbers and addresses; every candidate is accepted, so spans holds more than the patterns find.
     monkeypatch.setattr(pii, "trained_score", lambda docs: ("1D", 0.5))
