@@ -6,12 +6,13 @@ from collections.abc import Callable
 from functools import lru_cache
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from cardsift.operators.groups import components
 from cardsift.sources.workspace import saved
 
-__all__ = ["SALTS", "components", "left_join_hot", "only_table", "saved"]
+__all__ = ["SALTS", "components", "left_join_hot", "only_table", "release_memory", "saved"]
 
 #: Ways to split a key that many rows may share.
 SALTS = 16
@@ -27,6 +28,13 @@ def only_table(kind: Callable[[str], Table], file: str) -> Table:
     return kind(file)
 
 
+def release_memory() -> None:
+    """Give the memory that a worker no longer uses back to the machine: idle workers
+    live on beside the executor's own memory, while jobs without Python run."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def left_join_hot(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Left join to a lookup with one row per key, when one key may hold much of ``rows``.
 

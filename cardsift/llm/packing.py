@@ -20,11 +20,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 from tokenizers import Tokenizer
 
-from cardsift.llm.common import only_table, saved
+from cardsift.llm.common import only_table, release_memory, saved
 
 LENGTH = 4096
 END = 1
-#: Words whose ids a worker remembers; beyond it the memory starts anew.
+#: Words whose ids a worker remembers during a task; beyond it the memory starts anew.
 REMEMBERED = 500_000
 #: Characters whose lower case or composition depends on their neighbours, and marks that begin special tokens.
 DELICATE = re.compile("[\u0130\u0300-\u036f\u03a3]|<\\|")
@@ -78,6 +78,8 @@ def pieces(docs: DataFrame, tokenizer_file: str, length: int = LENGTH) -> DataFr
                 yield pd.DataFrame({"doc_id": pd.array([r[0] for r in rows], "Int64"), "piece": [r[1] for r in rows],
                                     "start": [r[2] // 4 for r in rows],
                                     "ids": [r[3][r[2]:r[2] + 4 * length] for r in rows]})
+        word_ids.known.clear()
+        release_memory()
     cut_docs = docs.select("doc_id", "text").mapInPandas(cut, "doc_id long, piece int, start long, ids binary")
     return cut_docs.withColumn("length", (F.length("ids") / 4).cast("long"))
 

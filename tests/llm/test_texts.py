@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardsift.llm import jobs, main_text, nbest, packing, pii, quality, warc
+from cardsift.llm.common import only_table
 from cardsift.sources.workspace import fresh_dir
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
@@ -122,6 +123,18 @@ def test_pieces_hold_the_tokenizers_ids_and_fill_sequences(spark):
         assert (sequence["offset"] == sequence["length"].cumsum() - sequence["length"]).all() and sequence["length"].sum() <= 64
 
 
+@needs_tokenizers
+def test_idle_workers_remember_no_words(spark):
+    file = os.path.join(TOKENIZERS, "word_bpe_49k.json")
+    rows = spark.range(2000).selectExpr("id as doc_id", "concat('word', id) as text").repartition(8)
+    assert packing.pieces(rows, file).count() == 2000
+
+    @F.pandas_udf("long")
+    def remembered(ids):
+        return ids * 0 + len(only_table(packing.WordIds, file).known)
+    assert spark.range(0, 800, 1, 8).select(remembered("id").alias("n")).agg(F.max("n")).first()[0] == 0
+
+
 def test_plan_uses_every_piece_once_and_prefers_the_tighter_pair():
     counts = np.zeros(11, np.int64)
     counts[[7, 2, 5, 4, 3]] = [1, 1, 0, 0, 0]
