@@ -12,58 +12,72 @@ an empty result; repeated rows are packed each.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window, functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from cardsift.llm.common import only_table, release_memory, saved
 
 LENGTH = 4096
 END = 1
-#: Words whose ids a worker remembers during a task; beyond it the memory starts anew.
+#: Parts of words whose ids a worker remembers during a task; beyond it the memory starts anew.
 REMEMBERED = 500_000
-#: Characters whose lower case or composition depends on their neighbours, and marks that begin special tokens.
-DELICATE = re.compile("[\u0130\u0300-\u036f\u03a3]|<\\|")
-#: Byte-level tokenizers write the bytes that are no visible Latin-1 character as the characters from 256 on.
-HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
-BYTE_CHARACTERS = {b: 256 + i for i, b in enumerate(HIDDEN)}
+#: Characters of text tokenized at once; a longer text goes alone.
+BLOCK = 1 << 22
+#: A word that begins with Latin letters (but \u0130, whose lower case is no letter alone), up to its end or another ASCII character.
+PLAIN = "^(?P<letters>[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u012f\u0131-\u024f]+)(?P<rest>[!-@[-`{-~].*)?$"
+NOTHING = pa.scalar(b"", pa.large_binary())
 
 
 class WordIds:
-    """Token ids of texts, as little-endian 32-bit numbers, remembered word by word.
+    """Token ids of texts, as little-endian 32-bit numbers, remembered by parts of words.
 
     For byte-level tokenizers that ignore case, drop white space and keep
-    letters apart from punctuation. Plain words need only the merges.
+    letters apart from punctuation. Each different word is looked up once for
+    many texts. Letters need only the merges, and pass them together.
     """
 
     def __init__(self, file: str):
         self.tokenizer = Tokenizer.from_file(file)
+        self.merges = Tokenizer(self.tokenizer.model)
+        self.merges.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.CharDelimiterSplit(" "), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         self.known: dict[str, bytes] = {}
 
-    def _word(self, word: str) -> bytes:
-        if (ids := self.known.get(word)) is not None:
-            return ids
-        if len(word) > 1 and word[-1] in ".," and word[:-1].isalpha():
-            ids = self._word(word[:-1]) + self._word(word[-1])
-        elif word.isalpha() and max(word) < "\u0250" and (lower := word.lower()).isalpha():
-            letters = lower.encode().decode("latin-1").translate(BYTE_CHARACTERS)
-            ids = np.array([x.id for x in self.tokenizer.model.tokenize(letters)], "<u4").tobytes()
-        else:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        self.known[word] = ids
-        return ids
-
-    def __call__(self, text: str) -> bytes:
-        words = (text if DELICATE.search(text) else text.lower()).replace("\n", " ").split(" ")
+    def _merged(self, words: list[str]) -> list[bytes]:
+        """Ids of words of lower-case letters."""
+        found = self.merges.encode(" ".join(words), add_special_tokens=False)
+        ids = np.array(found.ids, "<u4").tobytes()
+        ends = (4 * np.bincount(found.word_ids, minlength=len(words)).cumsum()).tolist()
+        return [ids[start:end] for start, end in zip([0] + ends, ends)]
+
+    def _encoded(self, words: list[str]) -> list[bytes]:
+        """Ids of any words."""
+        return [np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes() for word in words]
+
+    def _ids(self, parts: pa.Array, learn: Callable[[list[str]], list[bytes]]) -> pa.Array:
+        coded = parts.dictionary_encode()
+        different = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if new := [part for part in different if part not in self.known]:
+            self.known.update(zip(new, learn(new)))
+        return pa.array(map(self.known.__getitem__, different), pa.large_binary()).take(coded.indices)
+
+    def __call__(self, texts: Iterable[str]) -> list[bytes]:
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        for word in set(words).difference(self.known):
-            self._word(word)
-        return b"".join(map(self.known.__getitem__, words))
+        self.known[""] = b""
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+        words = split.flatten().dictionary_encode()
+        parts = pc.extract_regex(words.dictionary, PLAIN)  # null for other words, which are all rest
+        letters = pc.utf8_lower(pc.fill_null(pc.struct_field(parts, 0), ""))
+        rest = pc.coalesce(pc.struct_field(parts, 1), words.dictionary)
+        ids = pc.binary_join_element_wise(self._ids(letters, self._merged), self._ids(rest, self._encoded), NOTHING)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(words.indices)), NOTHING).to_pylist()
 
 
 def pieces(docs: DataFrame, tokenizer_file: str, length: int = LENGTH) -> DataFrame:
@@ -71,16 +85,16 @@ def pieces(docs: DataFrame, tokenizer_file: str, length: int = LENGTH) -> DataFr
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         word_ids = only_table(WordIds, tokenizer_file)
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.iloc[at:at + 500]
-                rows = [(doc, k, 4 * k * length, ids) for doc, text in zip(part["doc_id"], part["text"])
-                        for ids in [word_ids(text or "") + np.uint32(END).tobytes()] for k in range(-(-len(ids) // (4 * length)))]
+            for _, part in batch.groupby(batch["text"].str.len().cumsum() // BLOCK):
+                rows = [(doc, k, 4 * k * length, ids) for doc, found in zip(part["doc_id"], word_ids(part["text"]))
+                        for ids in [found + np.uint32(END).tobytes()] for k in range(-(-len(ids) // (4 * length)))]
                 yield pd.DataFrame({"doc_id": pd.array([r[0] for r in rows], "Int64"), "piece": [r[1] for r in rows],
                                     "start": [r[2] // 4 for r in rows],
                                     "ids": [r[3][r[2]:r[2] + 4 * length] for r in rows]})
         word_ids.known.clear()
         release_memory()
-    cut_docs = docs.select("doc_id", "text").mapInPandas(cut, "doc_id long, piece int, start long, ids binary")
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    cut_docs = texts.mapInPandas(cut, "doc_id long, piece int, start long, ids binary")
     return cut_docs.withColumn("length", (F.length("ids") / 4).cast("long"))
 
 

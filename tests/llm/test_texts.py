@@ -123,6 +123,41 @@ def test_pieces_hold_the_tokenizers_ids_and_fill_sequences(spark):
         assert (sequence["offset"] == sequence["length"].cumsum() - sequence["length"]).all() and sequence["length"].sum() <= 64
 
 
+@needs_tokenizers
+def test_many_new_words_take_few_calls_of_the_tokenizer():
+    class Counted:
+        calls = 0
+
+        def __init__(self, inner):
+            self.inner = inner
+
+        def __getattr__(self, name):
+            Counted.calls += 1
+            return getattr(self.inner, name)
+
+    word_ids = packing.WordIds(os.path.join(TOKENIZERS, "word_bpe_49k.json"))
+    for name, value in list(vars(word_ids).items()):
+        if isinstance(value, packing.Tokenizer):
+            setattr(word_ids, name, Counted(value))
+    letters = "abcdefghij"
+    text = " ".join(f"{a}{b}{c}{end}" for a in letters for b in letters for c in letters for end in ("", ".", "!!", "'s"))
+    word_ids([text])
+    assert len(text.split()) == 4000 and Counted.calls < 10
+
+
+@needs_tokenizers
+def test_remembered_words_give_the_tokenizers_ids():
+    """Made-up texts of letters, marks, white space and special tokens in any order."""
+    file = os.path.join(TOKENIZERS, "word_bpe_49k.json")
+    rng = np.random.default_rng(4)
+    characters = [*map(chr, range(0x250)), *"\u0301\u03a3\u0430\u1100\u1161\u3000\u4e2d", *("'s", "'LL", "<|endoftext|>", " ", "a", "\u0130.") * 30]
+    texts = ["".join(rng.choice(characters, int(n))) for n in rng.integers(0, 40, 3000)]
+    word_ids, tokenizer = packing.WordIds(file), packing.Tokenizer.from_file(file)
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    for _ in range(2):
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in word_ids(texts)] == expected
+
+
 @needs_tokenizers
 def test_idle_workers_remember_no_words(spark):
     file = os.path.join(TOKENIZERS, "word_bpe_49k.json")
