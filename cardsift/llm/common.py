@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from typing import TypeVar
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from cardsift.operators.groups import components
 from cardsift.sources.workspace import saved
 
-__all__ = ["SALTS", "components", "left_join_hot", "only_table", "release_memory", "saved"]
+__all__ = ["SALTS", "components", "left_join_hot", "only_table", "portions", "release_memory", "saved"]
 
 #: Ways to split a key that many rows may share.
 SALTS = 16
@@ -35,6 +36,13 @@ def release_memory() -> None:
         pool.release_unused()
 
 
+def portions(sizes: Sequence[int] | np.ndarray, most: int) -> Iterator[slice]:
+    """Neighbouring items whose sizes add up to about ``most``; a larger item begins its portion."""
+    block = np.cumsum(sizes, dtype=np.int64) // most
+    starts = np.flatnonzero(np.diff(block, prepend=-1)).tolist()
+    return map(slice, starts, [*starts[1:], len(block)])
+
+
 def left_join_hot(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Left join to a lookup with one row per key, when one key may hold much of ``rows``.
 

@@ -13,6 +13,7 @@ an empty result; repeated rows are packed each.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -21,14 +22,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window, functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from cardsift.llm.common import only_table, release_memory, saved
+from cardsift.llm.common import only_table, portions, release_memory, saved
 
 LENGTH = 4096
 END = 1
 #: Parts of words whose ids a worker remembers during a task; beyond it the memory starts anew.
 REMEMBERED = 500_000
-#: Characters of text tokenized at once; a longer text goes alone.
-BLOCK = 1 << 22
+#: Characters of text tokenized at once, unless one text alone is longer.
+BLOCK = 1 << 20
 #: A word that begins with Latin letters (but \u0130, whose lower case is no letter alone), up to its end or another ASCII character.
 PLAIN = "^(?P<letters>[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u012f\u0131-\u024f]+)(?P<rest>[!-@[-`{-~].*)?$"
 NOTHING = pa.scalar(b"", pa.large_binary())
@@ -82,19 +83,24 @@ class WordIds:
 
 def pieces(docs: DataFrame, tokenizer_file: str, length: int = LENGTH) -> DataFrame:
     """(doc_id, piece, start, length, ids): each document's ids and the end mark, cut only where over ``length``."""
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    schema = pa.schema({"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "ids": pa.binary()})
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         word_ids = only_table(WordIds, tokenizer_file)
-        for batch in batches:
-            for _, part in batch.groupby(batch["text"].str.len().cumsum() // BLOCK):
-                rows = [(doc, k, 4 * k * length, ids) for doc, found in zip(part["doc_id"], word_ids(part["text"]))
+
+        def cut_batch(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            docs, texts = batch.columns
+            for some in portions(pc.utf8_length(texts).to_numpy(), BLOCK):
+                rows = [(doc, k, k * length, ids[4 * k * length:4 * (k + 1) * length])
+                        for doc, found in zip(docs[some].to_pylist(), word_ids(texts[some].to_pylist()))
                         for ids in [found + np.uint32(END).tobytes()] for k in range(-(-len(ids) // (4 * length)))]
-                yield pd.DataFrame({"doc_id": pd.array([r[0] for r in rows], "Int64"), "piece": [r[1] for r in rows],
-                                    "start": [r[2] // 4 for r in rows],
-                                    "ids": [r[3][r[2]:r[2] + 4 * length] for r in rows]})
+                yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), schema.types)], schema=schema)
+
+        yield from chain.from_iterable(map(cut_batch, batches))  # holds no batch when memory is released
         word_ids.known.clear()
         release_memory()
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    cut_docs = texts.mapInPandas(cut, "doc_id long, piece int, start long, ids binary")
+    cut_docs = texts.mapInArrow(cut, "doc_id long, piece int, start long, ids binary")
     return cut_docs.withColumn("length", (F.length("ids") / 4).cast("long"))
 
 

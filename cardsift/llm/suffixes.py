@@ -18,12 +18,13 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 
-from cardsift.llm.common import only_table, saved
+from cardsift.llm.common import only_table, portions, release_memory, saved
 
 LEAST = 50
 MATCH = 40
@@ -81,16 +82,19 @@ def selected(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def suffixes(docs: DataFrame) -> DataFrame:
     """(gram, doc_id, place): hash of the next words, document and word number of each selected suffix."""
+    def select_batch(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        texts = [x.encode() for x in batch["text"]]
+        for some in portions([len(x) for x in texts], BLOCK):
+            text, place, gram = selected(texts[some])
+            yield pd.DataFrame({"gram": gram.view(np.int64), "doc_id": batch["doc_id"].to_numpy()[some][text],
+                                "place": place.astype(np.int32)})
+
     def select(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         only_table.cache_clear()
-        for batch in batches:
-            texts = [x.encode() for x in batch["text"]]
-            block = np.cumsum([len(x) for x in texts]) // BLOCK
-            for number in np.unique(block):
-                rows = np.flatnonzero(block == number)
-                text, place, gram = selected([texts[i] for i in rows])
-                yield pd.DataFrame({"gram": gram.view(np.int64), "doc_id": batch["doc_id"].to_numpy()[rows[text]],
-                                    "place": place.astype(np.int32)})
+        yield from chain.from_iterable(map(select_batch, batches))  # holds no batch when memory is released
+        powers.cache_clear()
+        release_memory()
+
     return docs.where("doc_id is not null and text is not null").select("doc_id", "text").mapInPandas(
         select, "gram long, doc_id long, place int")
 

@@ -1,15 +1,17 @@
 """Duplicate finders against brute force, on small tables made up for the test."""
 
+import importlib
 import itertools
 import random
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from cardsift.llm import sentence_spans, simhash, suffixes, vector_graph
-from cardsift.llm.common import components
+from cardsift.llm.common import components, portions
 
 R = random.Random(5)
 COLUMNS = "doc_id long, text string, place string, spans string"
@@ -32,6 +34,21 @@ def test_components_of_chains_and_stars(spark):
     assert components(links.limit(0)).count() == 0
 
 
+def test_portions_hold_every_item_once():
+    assert [(x.start, x.stop) for x in portions([3, 3, 3, 30, 0, 1], 8)] == [(0, 2), (2, 3), (3, 5), (5, 6)]
+    assert list(portions([], 8)) == []
+
+
+def test_idle_workers_hold_no_tables_of_powers(spark):
+    docs = table(spark, [(i, " ".join(words(60))) for i in range(80)]).repartition(8)
+    assert suffixes.suffixes(docs).count() > 80
+
+    @F.pandas_udf("long")
+    def held(ids):
+        return ids * 0 + importlib.import_module("cardsift.llm.suffixes").powers.cache_info().currsize
+    assert spark.range(0, 800, 1, 8).select(held("id").alias("n")).agg(F.max("n")).first()[0] == 0
+
+
 def test_every_near_pair_of_fingerprints_passes_some_chain():
     masks = simhash.chain_masks()
     for _ in range(300):
