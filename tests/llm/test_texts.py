@@ -207,6 +207,24 @@ def test_nbest_equals_all_segmentations_and_decodes():
         assert all(pieces.decode(ids) == text for _, ids in got)
 
 
+@needs_tokenizers
+def test_new_words_are_segmented_together(monkeypatch):
+    """Made-up words, some with characters that are no piece, and some longer than those taken together."""
+    pieces = nbest.Pieces(os.path.join(TOKENIZERS, "piece_bpe_32k.model"))
+    rng = np.random.default_rng(6)
+    words = ["".join(rng.choice([*"aeinrstthé'.1ß"], int(n))) for n in rng.integers(1, 20, 3000)] + ["ab\U0001f600c", "the" * 40]
+    expected = {word: pieces.part(word) for word in words}
+    calls, forward = [], nbest.Pieces.forward
+    monkeypatch.setattr(nbest.Pieces, "forward", lambda self, word: calls.append(word) or forward(self, word))
+    pieces.segment(" ".join(words), 1)
+    assert len(calls) < 10
+    pieces.learn(words)
+    for word in words:
+        score, cost, ids = pieces.known[word]
+        assert (round(score, 6), round(cost, 6)) == (round(expected[word][0], 6), round(expected[word][1], 6))
+        assert ids == expected[word][2] or cost < 1e-9  # of equal scores either may come first
+
+
 @needs_tokenizers
 def test_segmentations_stay_with_their_texts_when_handed_on_in_portions(spark):
     # The ids of each long text fill a portion of their own.
